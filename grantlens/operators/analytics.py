@@ -354,3 +354,135 @@ def company_name_variants(tables: CleanTables) -> DataFrame:
         F.col("spellings").cast("long"),
         F.coalesce("patent_count", F.lit(0)).cast("long").alias("patent_count"),
     )
+
+
+# Reference SQL (DuckDB), appended to the clean-table and summary CTEs -----------
+# Written for the default parameters of the registered jobs.
+
+ANNUAL_VOLUME_SQL = """
+SELECT year, count, CASE WHEN prev = 0 THEN NULL ELSE 100.0 * (count - prev) / prev END AS yoy_growth
+FROM (SELECT year, count, lag(count) OVER (ORDER BY year) AS prev FROM (
+  SELECT year::INT AS year, sum(count)::BIGINT AS count FROM patent_yearly_summary
+  WHERE country = 'ALL' AND year BETWEEN 2004 AND 2024 GROUP BY ALL))
+"""
+
+MONTHLY_VOLUME_SQL = """
+SELECT date_trunc('month', p.filing_date)::DATE AS month, count(*)::BIGINT AS count
+FROM patents p
+WHERE year(p.filing_date) BETWEEN 2010 AND 2020 AND p.cpc_section IN ('G', 'H')
+  AND EXISTS (SELECT 1 FROM patent_countries pc WHERE pc.patent_id = p.patent_id AND pc.country IN ('US'))
+GROUP BY ALL
+"""
+
+TECHNOLOGY_BREAKDOWN_SQL = """
+SELECT year::INT AS year, cpc_section, sum(count)::BIGINT AS count FROM patent_yearly_summary
+WHERE country IN ('US', 'JP') AND year BETWEEN 2004 AND 2024 GROUP BY ALL
+"""
+
+COUNTRY_YEAR_OUTPUT_SQL = """
+SELECT pc.country, year(p.filing_date)::INT AS year, count(DISTINCT p.patent_id)::BIGINT AS count
+FROM patents p JOIN patent_countries pc ON p.patent_id = pc.patent_id
+WHERE year(p.filing_date) BETWEEN 2004 AND 2024 GROUP BY ALL
+"""
+
+COUNTRY_TOTALS_SQL = f"""
+SELECT country, sum(count)::BIGINT AS count FROM ({COUNTRY_YEAR_OUTPUT_SQL}) GROUP BY ALL
+"""
+
+COMPANY_MARKET_SHARE_SQL = """
+SELECT company_name, count_2000s, count_2010s, total_count,
+       total_count * 100.0 / sum(total_count) OVER () AS market_share,
+       CASE WHEN count_2000s = 0 THEN 0.0 ELSE (count_2010s - count_2000s) * 100.0 / count_2000s END AS decade_change_pct
+FROM (
+  SELECT c.company_name,
+         count(*) FILTER (WHERE year(p.filing_date) BETWEEN 2004 AND 2013)::BIGINT AS count_2000s,
+         count(*) FILTER (WHERE year(p.filing_date) BETWEEN 2014 AND 2024)::BIGINT AS count_2010s,
+         count(*)::BIGINT AS total_count
+  FROM patent_companies pc JOIN companies c ON pc.company_id = c.company_id
+  JOIN patents p ON pc.patent_id = p.patent_id
+  GROUP BY c.company_name ORDER BY total_count DESC, c.company_name LIMIT 50)
+"""
+
+INVENTOR_CAREERS_SQL = """
+SELECT i.full_name, i.country, c.patent_count, c.first_year, c.last_year, c.top_cpc
+FROM (SELECT pi.inventor_id, count(*)::BIGINT AS patent_count, min(year(p.filing_date))::INT AS first_year,
+             max(year(p.filing_date))::INT AS last_year, max(p.cpc_section) AS top_cpc
+      FROM patent_inventors pi JOIN patents p ON pi.patent_id = p.patent_id GROUP BY ALL) c
+JOIN inventors i ON c.inventor_id = i.inventor_id
+ORDER BY c.patent_count DESC, c.inventor_id LIMIT 50
+"""
+
+COUNTRY_TECHNOLOGY_MATRIX_SQL = """
+, cells AS (
+  SELECT pc.country, p.cpc_section, count(DISTINCT p.patent_id)::BIGINT AS count
+  FROM patents p JOIN patent_countries pc ON p.patent_id = pc.patent_id
+  WHERE p.cpc_section IS NOT NULL AND year(p.filing_date) BETWEEN 2004 AND 2024 GROUP BY ALL),
+top AS (SELECT country FROM cells GROUP BY country ORDER BY sum(count) DESC, country LIMIT 15),
+secs AS (SELECT DISTINCT cpc_section FROM cells)
+SELECT t.country, s.cpc_section, coalesce(c.count, 0)::BIGINT AS count
+FROM top t CROSS JOIN secs s LEFT JOIN cells c ON c.country = t.country AND c.cpc_section = s.cpc_section
+"""
+
+GRANT_DELAY_SQL = """
+SELECT i.country, p.cpc_section, avg(datediff('day', a.application_date, p.filing_date) / 30.4375) AS grant_delay_months
+FROM patents p JOIN patent_inventors pi ON p.patent_id = pi.patent_id
+JOIN inventors i ON pi.inventor_id = i.inventor_id
+LEFT JOIN applications a ON p.patent_id = a.patent_id
+WHERE p.cpc_section IS NOT NULL AND year(p.filing_date) BETWEEN 2004 AND 2024 GROUP BY ALL
+"""
+
+COUNTRY_TREND_COMPARISON_SQL = """
+, yc AS (SELECT year, country, sum(count) AS count FROM patent_yearly_summary
+         WHERE country IN ('US', 'CN') AND year BETWEEN 2004 AND 2024 GROUP BY ALL)
+SELECT y.year::INT AS year, c.country, coalesce(yc.count, 0)::BIGINT AS count
+FROM (SELECT DISTINCT year FROM yc) y CROSS JOIN (VALUES ('US'), ('CN')) c(country)
+LEFT JOIN yc ON yc.year = y.year AND yc.country = c.country
+"""
+
+ASSIGNEE_TYPE_TRENDS_SQL = """
+, t AS (
+  SELECT year(p.filing_date)::INT AS year,
+         count(*) FILTER (WHERE regexp_matches(c.company_name, '(?i)univ|college|institute'))::BIGINT AS University,
+         count(*) FILTER (WHERE regexp_matches(c.company_name, '(?i)gov|national|department'))::BIGINT AS Government,
+         count(*) FILTER (WHERE NOT regexp_matches(c.company_name, '(?i)univ|college|institute|gov|national|department'))::BIGINT AS Corporate
+  FROM patent_companies pc JOIN patents p ON pc.patent_id = p.patent_id
+  JOIN companies c ON pc.company_id = c.company_id
+  WHERE year(p.filing_date) BETWEEN 2004 AND 2024 GROUP BY ALL)
+SELECT year, 'University' AS type, University AS count FROM t
+UNION ALL SELECT year, 'Government', Government FROM t
+UNION ALL SELECT year, 'Corporate', Corporate FROM t
+"""
+
+GREEN_TECHNOLOGY_TREND_SQL = """
+SELECT g.year, g.green_count, i.value AS co2_emissions_mt
+FROM (SELECT year(filing_date)::INT AS year, count(*)::BIGINT AS green_count FROM patents
+      WHERE cpc_section = 'Y' AND year(filing_date) BETWEEN 2004 AND 2024 GROUP BY ALL) g
+LEFT JOIN indicators i ON i.indicator = 'co2_emissions_mt' AND i.country = 'ALL' AND i.year = g.year
+"""
+
+GDP_VS_OUTPUT_SQL = f"""
+, t AS ({COUNTRY_TOTALS_SQL}),
+g AS (SELECT country, arg_max(value, year) AS gdp FROM indicators
+      WHERE indicator = 'gdp_trillions_usd' AND year BETWEEN 2004 AND 2024 AND value IS NOT NULL GROUP BY ALL),
+r AS (SELECT t.country, t.count, g.gdp FROM t LEFT JOIN g ON t.country = g.country)
+SELECT country, count, gdp AS gdp_trillions,
+       (SELECT CASE WHEN count(*) FILTER (WHERE gdp IS NOT NULL) < 2 OR var_pop(gdp) = 0 OR var_pop(count) FILTER (WHERE gdp IS NOT NULL) = 0
+                    THEN NULL ELSE corr(count, gdp) END FROM r) AS correlation
+FROM r
+"""
+
+RD_VS_OUTPUT_SQL = f"""
+SELECT o.year, o.country, o.count, i.value AS rd_spending_pct
+FROM ({COUNTRY_YEAR_OUTPUT_SQL}) o
+LEFT JOIN indicators i ON i.indicator = 'rd_spending_pct_gdp' AND i.country = o.country AND i.year = o.year
+WHERE o.country IN ('US', 'CN', 'JP', 'DE', 'KR')
+"""
+
+COMPANY_NAME_VARIANTS_SQL = """
+, g AS (SELECT lower(company_name) AS name_key, count(*)::BIGINT AS ids, count(DISTINCT company_name)::BIGINT AS spellings
+        FROM companies GROUP BY ALL HAVING count(*) > 1)
+SELECT g.name_key, g.ids, g.spellings,
+       (SELECT count(DISTINCT pc.patent_id) FROM patent_companies pc JOIN companies c ON pc.company_id = c.company_id
+        WHERE lower(c.company_name) = g.name_key)::BIGINT AS patent_count
+FROM g
+"""

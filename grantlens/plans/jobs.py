@@ -134,3 +134,7 @@ def run_rd_vs_output(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_company_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.company_name_variants(clean_tables(spark, base_dir))
+
+
+def run_company_market_share_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.company_market_share(clean_tables(spark, base_dir))

@@ -6,7 +6,7 @@ own names. The tests compare each job with its statement.
 
 from __future__ import annotations
 
-from grantlens.operators import clean, reports, summaries
+from grantlens.operators import analytics, clean, reports, summaries
 
 _BASE = clean.CLEAN_TABLES_SQL + summaries.PATENT_COUNTRIES_CTE
 
@@ -25,5 +25,27 @@ def reference_sql() -> dict[str, str]:
         "yearly_team_stats": reports.YEARLY_TEAM_STATS_SQL,
         "inventor_ranks": reports.INVENTOR_RANKS_SQL,
         "corpus_overview": reports.CORPUS_OVERVIEW_SQL,
+        "annual_volume": analytics.ANNUAL_VOLUME_SQL,
+        "monthly_volume": analytics.MONTHLY_VOLUME_SQL,
+        "technology_breakdown": analytics.TECHNOLOGY_BREAKDOWN_SQL,
+        "country_year_output": analytics.COUNTRY_YEAR_OUTPUT_SQL,
+        "country_totals": analytics.COUNTRY_TOTALS_SQL,
+        "company_market_share": analytics.COMPANY_MARKET_SHARE_SQL,
+        "inventor_careers": analytics.INVENTOR_CAREERS_SQL,
+        "country_technology_matrix": analytics.COUNTRY_TECHNOLOGY_MATRIX_SQL,
+        "grant_delay": analytics.GRANT_DELAY_SQL,
+        "country_trend_comparison": analytics.COUNTRY_TREND_COMPARISON_SQL,
+        "assignee_type_trends": analytics.ASSIGNEE_TYPE_TRENDS_SQL,
+        "green_technology_trend": analytics.GREEN_TECHNOLOGY_TREND_SQL,
+        "gdp_vs_output": analytics.GDP_VS_OUTPUT_SQL,
+        "rd_vs_output": analytics.RD_VS_OUTPUT_SQL,
+        "company_name_variants": analytics.COMPANY_NAME_VARIANTS_SQL,
     }
-    return {name: _BASE + body for name, body in bodies.items()}
+    return {name: _joined(body) for name, body in bodies.items()}
+
+
+def _joined(body: str) -> str:
+    """Append a query to the shared CTEs; bodies starting with ',' add CTEs of their own."""
+    if body.lstrip().startswith(","):
+        return _BASE.rstrip() + body
+    return _BASE + body
