@@ -9,11 +9,23 @@ files put them in a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import analytics, reports, summaries
+from grantlens.operators import (
+    analytics,
+    classifier,
+    forecast,
+    graph,
+    reports,
+    summaries,
+    text_mining,
+)
 from grantlens.operators.analytics import PatentFilter
 from grantlens.operators.clean import CleanTables
+from grantlens.session import checkpoint_root
 from grantlens.sources.raw import RawTables, read_table
 
 
@@ -138,3 +150,76 @@ def run_company_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_company_market_share_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.company_market_share(clean_tables(spark, base_dir))
+
+
+# Graph, forecasts and text -----------------------------------------------------
+
+
+def run_coinventor_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.coinventor_edges(clean_tables(spark, base_dir))
+
+
+def run_coinventor_graph_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.coinventor_graph_size(clean_tables(spark, base_dir))
+
+
+def run_coinventor_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.coinventor_components(clean_tables(spark, base_dir))
+
+
+def run_volume_forecast_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.volume_forecast(run_annual_volume(spark, base_dir))
+
+
+def run_sector_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.sector_growth(run_patent_yearly_summary(spark, base_dir))
+
+
+def run_trajectory_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.trajectory_features(run_country_year_output_table(spark, base_dir))
+
+
+def run_trajectory_clusters_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.trajectory_clusters(run_trajectory_features(spark, base_dir))
+
+
+def run_volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.volume_anomalies(run_monthly_volume_summary(spark, base_dir))
+
+
+def run_keyword_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.keyword_trends(text_mining.yearly_documents(clean_tables(spark, base_dir)))
+
+
+# Classifier -------------------------------------------------------------------
+
+
+def _model_path(spark: SparkSession, base_dir: str) -> str:
+    """Saved-model folder for one table set, under the shared checkpoint folder."""
+    digest = hashlib.md5(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), f"abstract_classifier-{digest}")
+
+
+def run_abstract_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classifier.abstract_training_set(clean_tables(spark, base_dir))
+
+
+def run_train_abstract_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, summary = classifier.train_abstract_classifier(
+        run_abstract_training_set(spark, base_dir), _model_path(spark, base_dir)
+    )
+    return summary
+
+
+def run_classifier_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    training_set = run_abstract_training_set(spark, base_dir)
+    model, _ = classifier.train_abstract_classifier(training_set, _model_path(spark, base_dir))
+    return classifier.classifier_metrics(model, training_set)
+
+
+def run_classify_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = clean_tables(spark, base_dir)
+    model, _ = classifier.train_abstract_classifier(
+        classifier.abstract_training_set(tables), _model_path(spark, base_dir)
+    )
+    return classifier.classify_abstracts(model, tables.g_abstract)

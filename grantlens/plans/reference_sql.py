@@ -6,7 +6,16 @@ own names. The tests compare each job with its statement.
 
 from __future__ import annotations
 
-from grantlens.operators import analytics, clean, reports, summaries
+from grantlens.operators import (
+    analytics,
+    classifier,
+    clean,
+    forecast,
+    graph,
+    reports,
+    summaries,
+    text_mining,
+)
 
 _BASE = clean.CLEAN_TABLES_SQL + summaries.PATENT_COUNTRIES_CTE
 
@@ -40,6 +49,15 @@ def reference_sql() -> dict[str, str]:
         "gdp_vs_output": analytics.GDP_VS_OUTPUT_SQL,
         "rd_vs_output": analytics.RD_VS_OUTPUT_SQL,
         "company_name_variants": analytics.COMPANY_NAME_VARIANTS_SQL,
+        "coinventor_edges": graph.COINVENTOR_EDGES_SQL,
+        "coinventor_graph_size": graph.COINVENTOR_GRAPH_SIZE_SQL,
+        "volume_forecast": forecast.VOLUME_FORECAST_SQL,
+        "sector_growth": forecast.SECTOR_GROWTH_SQL,
+        "trajectory_features": forecast.TRAJECTORY_FEATURES_SQL,
+        "volume_anomalies": forecast.VOLUME_ANOMALIES_SQL,
+        "keyword_trends": text_mining.KEYWORD_TRENDS_SQL,
+        "abstract_training_set": classifier.ABSTRACT_TRAINING_SET_SQL,
+        "train_abstract_classifier": classifier.TRAIN_ABSTRACT_CLASSIFIER_SQL,
     }
     return {name: _joined(body) for name, body in bodies.items()}
 
