@@ -25,7 +25,8 @@ from grantlens.operators import (
 )
 from grantlens.operators.analytics import PatentFilter
 from grantlens.operators.clean import CleanTables
-from grantlens.session import checkpoint_root
+from grantlens.session import checkpoint_root, fresh_folder
+from grantlens.sources import xml_records
 from grantlens.sources.raw import RawTables, read_table
 
 
@@ -223,3 +224,27 @@ def run_classify_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
         classifier.abstract_training_set(tables), _model_path(spark, base_dir)
     )
     return classifier.classify_abstracts(model, tables.g_abstract)
+
+
+# Grant XML --------------------------------------------------------------------
+
+
+def checked_xml(spark: SparkSession, base_dir: str) -> DataFrame:
+    return xml_records.checked_records(read_table(spark, base_dir, "grant_xml"))
+
+
+def run_xml_split_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return xml_records.xml_split_records(checked_xml(spark, base_dir))
+
+
+def run_xml_bibliography(spark: SparkSession, base_dir: str) -> DataFrame:
+    return xml_records.xml_bibliography(checked_xml(spark, base_dir))
+
+
+def run_xml_key_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    return xml_records.xml_key_info(checked_xml(spark, base_dir))
+
+
+def run_xml_sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    records = xml_records.split_records(read_table(spark, base_dir, "grant_xml"))
+    return xml_records.xml_sample_records(records, os.path.join(fresh_folder(spark, "xml-sample"), "sample"))
