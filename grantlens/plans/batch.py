@@ -113,17 +113,21 @@ def write_summary(df: DataFrame, path: str, name: str) -> None:
     writer.parquet(path)
 
 
-def read_summary(spark: SparkSession, path: str, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 SUMMARY_COLUMNS = {
-    "patent_yearly_summary": ["year", "cpc_section", "country", "count"],
-    "company_yearly_summary": ["year", "company_id", "count", "type"],
-    "monthly_volume_summary": ["month", "count"],
+    "patent_yearly_summary": ["year int", "cpc_section string", "country string", "count bigint"],
+    "company_yearly_summary": ["year int", "company_id string", "count bigint", "type string"],
+    "monthly_volume_summary": ["month date", "count bigint"],
 }
 
 
+def read_summary(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a stored summary with its declared column types (partition columns included)."""
+    df = spark.read.parquet(path)
+    return df.select(
+        *[F.col(c.split()[0]).cast(c.split()[1]).alias(c.split()[0]) for c in SUMMARY_COLUMNS[name]]
+    )
+
+
 def refresh_summaries(tables: CleanTables, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the three summary tables under ``out_dir``; report rows and count totals."""
     spark = tables.patents.sparkSession
@@ -131,7 +135,7 @@ def refresh_summaries(tables: CleanTables, out_dir: str) -> tuple[dict[str, Data
     for name, df in build_summaries(tables).items():
         path = os.path.join(out_dir, name)
         write_summary(df, path, name)
-        stored[name] = read_summary(spark, path, name, SUMMARY_COLUMNS[name])
+        stored[name] = read_summary(spark, path, name)
     report = reduce(
         DataFrame.unionByName,
         [

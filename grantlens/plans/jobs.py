@@ -13,20 +13,23 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlens.operators import (
     analytics,
     classifier,
     forecast,
     graph,
+    maintenance,
     reports,
     summaries,
     text_mining,
 )
 from grantlens.operators.analytics import PatentFilter
-from grantlens.operators.clean import CleanTables
+from grantlens.operators.clean import CleanTables, build_patents
+from grantlens.plans import batch, incremental
 from grantlens.session import checkpoint_root, fresh_folder
-from grantlens.sources import xml_records
+from grantlens.sources import sinks, xml_records
 from grantlens.sources.raw import RawTables, read_table
 
 
@@ -248,3 +251,148 @@ def run_xml_key_info(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_xml_sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
     records = xml_records.split_records(read_table(spark, base_dir, "grant_xml"))
     return xml_records.xml_sample_records(records, os.path.join(fresh_folder(spark, "xml-sample"), "sample"))
+
+
+# Clean tables, written ------------------------------------------------------------
+
+
+def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a table as Parquet to a fresh folder and read it back."""
+    path = fresh_folder(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_clean_patents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).patents, "patents")
+
+
+def run_clean_inventors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).inventors, "inventors")
+
+
+def run_clean_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).companies, "companies")
+
+
+def run_patent_inventor_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).patent_inventors, "patent_inventors")
+
+
+def run_patent_company_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).patent_companies, "patent_companies")
+
+
+def run_clean_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).g_abstract, "g_abstract")
+
+
+def run_clean_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _written(spark, clean_tables(spark, base_dir).applications, "applications")
+
+
+# Reports written as files -------------------------------------------------------------
+
+
+def _report(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    return sinks.export_csv(df, os.path.join(fresh_folder(spark, label), label))
+
+
+def run_country_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, reports.country_share(clean_tables(spark, base_dir)), "country_share")
+
+
+def run_country_year_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, run_country_year_output_table(spark, base_dir), "country_trends")
+
+
+def run_company_market_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, run_company_market_share_table(spark, base_dir), "top_companies")
+
+
+def run_inventor_careers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, run_inventor_careers_table(spark, base_dir), "top_inventors")
+
+
+def run_trajectory_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, run_trajectory_clusters_table(spark, base_dir), "technology_clusters")
+
+
+def run_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    forecasts = run_volume_forecast_table(spark, base_dir).checkpoint()
+    sinks.export_json_array(forecasts, os.path.join(fresh_folder(spark, "forecast"), "patent_forecasts"))
+    return forecasts
+
+
+# Maintenance and batch stages --------------------------------------------------------
+
+
+def run_dedup_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.dedup_audit(RawTables.read(spark, base_dir))
+
+
+def run_integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.integrity_audit(clean_tables(spark, base_dir))
+
+
+def run_raw_to_clean_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, report = batch.raw_to_clean_tables(RawTables.read(spark, base_dir), fresh_folder(spark, "clean"))
+    return report
+
+
+def run_cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete every clean patent granted in 2010, writing the four reduced tables."""
+    tables, _ = batch.raw_to_clean_tables(RawTables.read(spark, base_dir), fresh_folder(spark, "clean"))
+    doomed = tables.patents.where(F.year("filing_date") == 2010).select("patent_id")
+    reduced, report = maintenance.cascade_delete(tables, doomed)
+    report = report.checkpoint()
+    out = fresh_folder(spark, "after-delete")
+    for name in ("patents", "patent_inventors", "patent_companies", "g_abstract"):
+        getattr(reduced, name).write.mode("overwrite").parquet(os.path.join(out, name))
+    return report
+
+
+def run_append_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store patents released before 2020, append the later batch twice; return the table."""
+    raw = RawTables.read(spark, base_dir)
+    cutoff = F.to_timestamp(F.lit("2020-01-01 00:00:00"))
+    path = os.path.join(fresh_folder(spark, "append"), "patents")
+    build_patents(raw.g_patent.where(F.col("release_ts") < cutoff), raw.g_cpc_current).write.parquet(path)
+    later = build_patents(raw.g_patent.where(F.col("release_ts") >= cutoff), raw.g_cpc_current)
+    maintenance.append_new_keys(path, later)
+    maintenance.append_new_keys(path, later)
+    return spark.read.parquet(path)
+
+
+def run_upsert_last_wins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge releases before 2020 into a table, then merge the later releases into it."""
+    g_patent = read_table(spark, base_dir, "g_patent")
+    cutoff = F.to_timestamp(F.lit("2020-01-01 00:00:00"))
+    candidates = maintenance.release_candidates(g_patent)
+    first_path = fresh_folder(spark, "upsert")
+    maintenance.upsert_last_wins(None, candidates.where(F.col("release_ts") < cutoff)).write.parquet(first_path)
+    merged_path = fresh_folder(spark, "upsert")
+    maintenance.upsert_last_wins(
+        spark.read.parquet(first_path), candidates.where(F.col("release_ts") >= cutoff)
+    ).write.parquet(merged_path)
+    return spark.read.parquet(merged_path).select("patent_id", "title", "filing_date", "release_ts")
+
+
+def run_refresh_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables, _ = batch.raw_to_clean_tables(RawTables.read(spark, base_dir), fresh_folder(spark, "clean"))
+    _, report = batch.refresh_summaries(tables, fresh_folder(spark, "summaries"))
+    return report
+
+
+def run_export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables, _ = batch.raw_to_clean_tables(RawTables.read(spark, base_dir), fresh_folder(spark, "clean"))
+    stored, _ = batch.refresh_summaries(tables, fresh_folder(spark, "summaries"))
+    return batch.export_reports(tables, stored, fresh_folder(spark, "reports")).summary
+
+
+def run_full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return batch.full_refresh_run(RawTables.read(spark, base_dir), fresh_folder(spark, "full-run"))
+
+
+def run_incremental_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return incremental.incremental_summary_refresh(RawTables.read(spark, base_dir), fresh_folder(spark, "incremental"))
