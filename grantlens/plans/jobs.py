@@ -31,6 +31,7 @@ from grantlens.plans import batch, incremental
 from grantlens.session import checkpoint_root, fresh_folder
 from grantlens.sources import sinks, xml_records
 from grantlens.sources.raw import RawTables, read_table
+from grantlens.streaming import ingest
 
 
 def clean_tables(spark: SparkSession, base_dir: str) -> CleanTables:
@@ -396,3 +397,24 @@ def run_full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_incremental_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.incremental_summary_refresh(RawTables.read(spark, base_dir), fresh_folder(spark, "incremental"))
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def run_stream_patent_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    job = ingest.PatentReleaseStream(fresh_folder(spark, "release-stream"))
+    job.run_available(spark, os.path.join(base_dir, "g_patent.parquet"))
+    return job.patents(spark)
+
+
+def run_stream_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    job = ingest.PatentReleaseStream(fresh_folder(spark, "release-stream"))
+    job.run_available(spark, os.path.join(base_dir, "g_patent.parquet"))
+    return job.monthly_volume(spark)
+
+
+def run_stream_xml_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    job = ingest.GrantXmlStream(fresh_folder(spark, "xml-stream"))
+    job.run_available(spark, os.path.join(base_dir, "grant_xml.parquet"))
+    return job.bibliography(spark)
