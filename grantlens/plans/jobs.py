@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from grantlens.operators import (
     analytics,
+    approx,
     classifier,
     forecast,
     graph,
@@ -418,3 +419,22 @@ def run_stream_xml_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     job = ingest.GrantXmlStream(fresh_folder(spark, "xml-stream"))
     job.run_available(spark, os.path.join(base_dir, "grant_xml.parquet"))
     return job.bibliography(spark)
+
+
+# Approximate aggregates ------------------------------------------------------------
+
+
+def run_approx_country_year_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_country_year_output(clean_tables(spark, base_dir))
+
+
+def run_approx_inventor_count_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_inventor_count_by_year(clean_tables(spark, base_dir))
+
+
+def run_approx_team_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_team_size_quantiles(clean_tables(spark, base_dir))
+
+
+def run_approx_heavy_assignees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heavy_assignees(clean_tables(spark, base_dir))
