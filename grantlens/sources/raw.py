@@ -158,7 +158,7 @@ def scan_raw_tsv(spark: SparkSession, path: str, columns: list[str] | None = Non
     fields = F.split(F.col("value"), "\t", -1)
     body = pos.withColumn("_fields", fields).where(F.size("_fields") <= len(names))
     return body.select(
-        *[F.col("_fields").getItem(names.index(c)).alias(c) for c in wanted],
+        *[F.get(F.col("_fields"), names.index(c)).alias(c) for c in wanted],
         (F.col("_pos") - F.col("_file_no")).cast("long").alias("line_no"),
     )
 
