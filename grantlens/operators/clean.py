@@ -214,7 +214,11 @@ class CleanTables:
 
     @classmethod
     def from_raw(cls, raw: RawTables, years: tuple[int, int] = DEFAULT_YEARS) -> "CleanTables":
-        patents = build_patents(raw.g_patent, raw.g_cpc_current, years)
+        return cls.from_patents(raw, build_patents(raw.g_patent, raw.g_cpc_current, years))
+
+    @classmethod
+    def from_patents(cls, raw: RawTables, patents: DataFrame) -> "CleanTables":
+        """The dependent tables of a given patents table (lines of those patents only)."""
         return cls(
             patents=patents,
             inventors=build_inventors(raw.g_inventor_disambiguated, patents, raw.locations),

@@ -27,6 +27,7 @@ from grantlens.operators.clean import (
     CleanTables,
     abstract_lines,
     assignee_lines,
+    build_patents,
     dated_in_window,
     inventor_lines,
     patent_lines,
@@ -71,8 +72,15 @@ def raw_to_clean_tables(
     empty_keys = lines dropped for an empty key, duplicates = the rest.
     """
     spark = raw.g_patent.sparkSession
-    built = CleanTables.from_raw(raw, years)
-    built.write(out_dir)
+    # Patents first: every other table keeps the lines of the stored patents,
+    # so the grant-line dedup runs once.
+    patents_path = os.path.join(out_dir, "patents")
+    build_patents(raw.g_patent, raw.g_cpc_current, years).write.mode("overwrite").parquet(patents_path)
+    patents = spark.read.parquet(patents_path)
+    built = CleanTables.from_patents(raw, patents)
+    for name, df in built.tables().items():
+        if name != "patents":
+            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     stored = CleanTables.read(spark, out_dir)
     dated = dated_in_window(patent_lines(raw.g_patent), *years)
     empty = dated.where(F.col("patent_id").isNull() | (F.col("patent_id") == ""))
