@@ -22,7 +22,7 @@ def rank_within_groups(
 ) -> DataFrame:
     """Add a 1-based rank per group following ``order`` (which must make rows unique)."""
     groups, order = list(groups), list(order)
-    n_parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n_parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     ordered = (
         df.repartitionByRange(n_parts, *groups, *order)
         .sortWithinPartitions(*groups, *order)

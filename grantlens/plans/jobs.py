@@ -36,6 +36,7 @@ from grantlens.streaming import ingest
 
 
 def clean_tables(spark: SparkSession, base_dir: str) -> CleanTables:
+    checkpoint_root(spark)
     return CleanTables.from_raw(RawTables.read(spark, base_dir))
 
 
@@ -235,6 +236,7 @@ def run_classify_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checked_xml(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return xml_records.checked_records(read_table(spark, base_dir, "grant_xml"))
 
 
