@@ -440,3 +440,7 @@ def run_approx_team_size_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 def run_approx_heavy_assignees(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_heavy_assignees(clean_tables(spark, base_dir))
+
+
+def run_patent_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.patent_type_mix(read_table(spark, base_dir, "g_patent"))

@@ -59,7 +59,10 @@ def reference_sql() -> dict[str, str]:
         "abstract_training_set": classifier.ABSTRACT_TRAINING_SET_SQL,
         "train_abstract_classifier": classifier.TRAIN_ABSTRACT_CLASSIFIER_SQL,
     }
-    return {name: _joined(body) for name, body in bodies.items()}
+    out = {name: _joined(body) for name, body in bodies.items()}
+    # Reads the raw grant lines alone, without the clean-table CTEs.
+    out["patent_type_mix"] = reports.PATENT_TYPE_MIX_SQL
+    return out
 
 
 def _joined(body: str) -> str:
