@@ -1,20 +1,21 @@
 """The co-inventor graph: pair rows, graph size and connected components.
 
-Components use the alternating large-star / small-star rounds of Kiveris
-et al. (2014), written as DataFrame aggregations and joins: every round is a
-few shuffles, no node's neighbour list is ever gathered into one row, and
-the number of rounds grows with the logarithm of the graph size rather than
-its diameter. Each round's edge table is checkpointed to the session's
-checkpoint folder so lineage stays short and a lost executor costs at most
-one round.
+Components are found by repeated contraction: each node hooks onto one
+neighbour, the edges move to the hooks, and what is left shrinks by a constant
+factor per round. A round is one aggregation with map-side combining and two
+joins of the edges with a table of one row per node. No neighbour list is ever
+gathered into one row, and Spark can split the edges of a hub over many tasks.
+The tables of a round are written to the session's checkpoint folder, so
+lineage stays short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.operators.clean import CleanTables
+from grantlens.session import stored
 
 
 def coinventor_edges(tables: CleanTables) -> DataFrame:
@@ -47,33 +48,58 @@ def coinventor_graph_size(tables: CleanTables) -> DataFrame:
     )
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    """Both orientations of undirected edges (a, b), self loops removed, deduplicated."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.where(F.col("a") != F.col("b")).distinct()
+def _hooks(edges: DataFrame, turn: int) -> DataFrame:
+    """(node, parent): every node's lowest-ranked neighbour, or itself when it ranks lower.
 
+    The rank is a hash that changes with ``turn``, so long chains shrink by a
+    constant factor per round whatever the order of their ids.
+    """
 
-def _large_star(e: DataFrame) -> DataFrame:
-    # m(u) = smallest of u and its neighbours; link every larger neighbour to m(u).
-    m = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    new = e.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _symmetric(new)
+    def ranked(node: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), node.alias("id"))
 
+    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    )
+    lowest = ends.groupBy("node").agg(F.min(ranked(F.col("other"))).alias("low"))
+    return lowest.select("node", F.least("low", ranked(F.col("node")))["id"].alias("parent"))
 
-def _small_star(e: DataFrame) -> DataFrame:
-    # m(u) = smallest of u's smaller neighbours; link u and those neighbours to m(u).
-    lower = e.where(F.col("b") < F.col("a"))
-    m = lower.groupBy("a").agg(F.min("b").alias("m"))
-    moved = lower.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    centre = m.select("a", F.col("m").alias("b"))
-    # Every edge has a larger end, so the two sets above replace all edges.
-    return _symmetric(moved.unionByName(centre))
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node with an edge to another node.
 
-def _is_star_forest(e: DataFrame) -> bool:
-    # Converged when every node that has a smaller neighbour has no other neighbour.
-    stats = e.groupBy("a").agg(F.min("b").alias("mb"), F.count(F.lit(1)).alias("deg"))
-    return stats.where((F.col("mb") < F.col("a")) & (F.col("deg") > 1)).limit(1).count() == 0
+    ``edges`` has columns ``a`` and ``b`` in any orientation; self loops,
+    repeats and edges with a NULL end are ignored. ``component`` is the
+    smallest node id of the component.
+    """
+    e = stored(
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct(),
+        "component-edges",
+    )
+    levels = []
+    while not e.isEmpty():
+        hooks = stored(_hooks(e, len(levels)), "component-hooks")
+        levels.append(hooks)
+        moved = (
+            e.join(hooks.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")
+            .join(hooks.select(F.col("node").alias("b"), F.col("parent").alias("pb")), "b")
+            .where(F.col("pa") != F.col("pb"))
+        )
+        e = stored(
+            moved.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(),
+            "component-edges",
+        )
+    if not levels:
+        return e.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = levels.pop().select("node", F.col("parent").alias("label"))
+    while levels:
+        upper = stored(labels, "component-labels").select(F.col("node").alias("parent"), "label")
+        labels = levels.pop().join(upper, "parent", "left").select("node", F.coalesce("label", "parent").alias("label"))
+    labels = stored(labels, "component-labels")
+    smallest = stored(labels.groupBy("label").agg(F.min("node").alias("component")), "component-names")
+    return labels.join(smallest, "label").select("node", "component")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,11 +107,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
     """
-    e = _symmetric(edges).checkpoint()
-    while not _is_star_forest(e):
-        e = _small_star(_large_star(e)).checkpoint()
-    label = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
-    labelled = nodes.join(label.withColumnRenamed("a", "node"), "node", "left").select(
+    labelled = nodes.join(component_labels(edges), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))

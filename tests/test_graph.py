@@ -76,3 +76,14 @@ def test_components_long_chain(spark):
     chain = [(f"p{i}", f"n{i:03d}") for i in range(40)] + [(f"p{i}", f"n{i + 1:03d}") for i in range(40)]
     got = {r.inventor_id: (r.component, r.size) for r in graph.coinventor_components(_tables(spark, chain)).collect()}
     assert set(got.values()) == {("n000", 41)}
+
+
+def test_components_of_a_star_and_odd_edges(spark):
+    star = [(0, i) for i in range(1, 200)] + [(300, 301), (301, 300), (5, 5), (7, 7), (400, None)]
+    edges = spark.createDataFrame(star, "a long, b long")
+    got = {r.node: r.component for r in graph.component_labels(edges).collect()}
+    assert got == {i: 0 for i in range(200)} | {300: 300, 301: 300}
+
+
+def test_components_without_edges(spark):
+    assert graph.component_labels(spark.createDataFrame([], "a long, b long")).collect() == []
