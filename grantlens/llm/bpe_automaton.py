@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -32,12 +33,35 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The split pattern of byte-level vocabularies: contractions, then letters,
-# digits or other signs with one blank before them, then white space.
-PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+def split_pattern(letters: str, digits: str, spaces: str) -> str:
+    """The split of byte-level vocabularies, for character classes written without brackets.
+
+    Contractions, then letters, digits or other signs with one blank before them,
+    then white space, of which the last character goes to what follows.
+    """
+    return (
+        rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+"
+        rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    )
+
+
+ANY_SCRIPT = regex.compile(split_pattern(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+
+# The same classes spelled out for characters below U+0250, where the plain module is twice as fast.
+LATIN = re.compile(
+    split_pattern("A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0")
+)
+BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+
+
+def splitter(text: str) -> re.Pattern | regex.Pattern:
+    """The compiled split pattern that suits the characters of ``text``."""
+    return ANY_SCRIPT if BEYOND_LATIN.search(text) else LATIN
+
 
 #: Entries that the tables of words and of token pairs may hold before they start anew.
-MOST_WORDS = 150_000
+MOST_WORDS = 400_000
 MOST_PAIRS = 400_000
 
 
@@ -95,10 +119,11 @@ class TokenAutomaton:
                 self.arcs[self.labels[w]] = w
             self.made_at[w], self.parts[w] = at, (u, v)
             self.merge_at[u, v] = at
-        self.longest = max(map(len, self.arcs), default=1)
+        self.longest: dict[bytes, int] = {}  # by an arc's first three bytes
+        for label in self.arcs:
+            self.longest[label[:3]] = max(self.longest.get(label[:3], 0), len(label))
         self.special = special
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.pattern = regex.compile(PRE_TOKENS)
         self.words = WordTable(self)
 
     @classmethod
@@ -132,7 +157,8 @@ class TokenAutomaton:
         path: list[int] = []
         ends = [0]
         closed = set()
-        at, reach = 0, min(end, longest)
+        at = 0
+        reach = min(end, longest.get(word[:3], 2))
         while at < end:
             for to in range(reach, at, -1):
                 y = arcs.get(word[at:to])
@@ -146,7 +172,7 @@ class TokenAutomaton:
                         continue
                 path.append(y)
                 ends.append(to)
-                at, reach = to, min(end, to + longest)
+                at, reach = to, min(end, to + longest.get(word[to : to + 3], 2))
                 break
             else:
                 closed.add(at)
@@ -164,7 +190,7 @@ class TokenAutomaton:
             if part in self.special:
                 out.append(self.special[part])
             else:
-                for i in range(0, len(words := self.pattern.findall(part)), WORDS_AT_ONCE):
+                for i in range(0, len(words := splitter(part).findall(part)), WORDS_AT_ONCE):
                     out.extend(chain.from_iterable(map(self.words.__getitem__, words[i : i + WORDS_AT_ONCE])))
         return out
 

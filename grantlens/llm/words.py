@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -22,6 +23,10 @@ BLOCK = 1 << 19
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: ASCII letters in lower case; ASCII signs and controls as blanks; other bytes as they are.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
+
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -70,9 +75,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - first
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Split and hash the words of all texts."""
-    data, offsets = text_bytes(texts)
+def words_of(texts: pa.Array, plain: bool = False) -> Words:
+    """Split and hash the words of all texts; ``plain`` ignores case and ASCII punctuation."""
+    data, offsets = text_bytes(pc.utf8_lower(texts) if plain else texts)
+    if plain:
+        data = PLAIN[data]
     solid = ~IS_SPACE[data]
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]

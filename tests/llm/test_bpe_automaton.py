@@ -19,6 +19,7 @@ ODD = [
     "x<|endoftext|><|endoftext|> y",
     "It's we'll  DON'T 12345 ½ ²",
     "naïve Ärger 日本語 \U0001f600 é   x\x00\x1c",
+    "a \x1c\x1c b\x85\xa0 c ªµº²³¹¼ \u0250ɏ\u3000x 's'T",
     "-" * 3000 + "=" * 777,
     "thethethethe" * 50,
 ]
@@ -38,7 +39,7 @@ def definition(path):
 def test_encoding_matches_the_library(path, definition):
     library, own = Tokenizer.from_file(path), TokenAutomaton.from_json(definition)
     rng = random.Random(1)
-    letters = "etaoin shrdlu ETA.,'\n 0123 éßñ"
+    letters = "etaoin shrdlu ETA.,'\n\t 0123 éßñ²\xa0"
     texts = ODD + ["".join(rng.choices(letters, k=rng.randrange(200))) for _ in range(2000)]
     for text in texts:
         want = library.encode(text, add_special_tokens=False).ids
