@@ -53,10 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, tokens, n_tokens, round_trip): token ids, and whether they decode to the same text."""
     definition = vocabulary_file("byte_bpe_50k.json").decode()
-    tokens = bpe_automaton.encode(docs.select("doc_id", F.col("text").alias("original"), "text"), definition)
-    decoded = bpe_automaton.decode(tokens, definition)
-    same = F.col("text") == F.coalesce("original", F.lit(""))
-    return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), same.alias("round_trip"))
+    tokens = bpe_automaton.encode(docs.select("doc_id", "text"), definition)
+    return tokens.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), "round_trip")
 
 
 STAGES = [

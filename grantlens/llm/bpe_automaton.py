@@ -32,6 +32,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from grantlens.llm.words import slices
 
 
 def split_pattern(letters: str, digits: str, spaces: str) -> str:
@@ -61,8 +64,8 @@ def splitter(text: str) -> re.Pattern | regex.Pattern:
 
 
 #: Entries that the tables of words and of token pairs may hold before they start anew.
-MOST_WORDS = 400_000
-MOST_PAIRS = 400_000
+MOST_WORDS = 250_000
+MOST_PAIRS = 250_000
 
 
 def byte_letters() -> list[str]:
@@ -207,18 +210,27 @@ def automaton(definition: str) -> TokenAutomaton:
 
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
-    """``docs`` with the column ``tokens``: the ids of the whole column ``text``.
+    """``docs`` with ``tokens``, the ids of the whole column ``text``, and ``round_trip``.
 
-    ``definition`` is the content of the vocabulary file. NULL and empty texts
-    get an empty array. A column ``tokens`` of the input is replaced.
+    ``definition`` is the content of the vocabulary file. ``round_trip`` says
+    whether the ids decode to the same text. NULL counts as an empty text and gets
+    an empty array. Columns of these names are replaced.
     """
+    kept = docs.drop("tokens", "round_trip")
 
-    @F.pandas_udf("array<int>")
-    def ids(texts):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = automaton(definition)
-        return texts.map(lambda t: np.array(found.encode(t), np.int32))
-
-    return docs.withColumn("tokens", ids("text"))
+        for batch in chain.from_iterable(slices(b, "text") for b in batches):
+            ids, same = [], []
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                ids.append(np.array(found.encode(text), np.int32))
+                same.append(found.decode(ids[-1].tolist()) == text)
+            new = [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
+            yield pa.record_batch([*batch.columns, *new], names=[*batch.schema.names, "tokens", "round_trip"])
+
+    schema = StructType([*kept.schema, *StructType.fromDDL("tokens array<int>, round_trip boolean")])
+    return kept.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, definition: str) -> DataFrame:
