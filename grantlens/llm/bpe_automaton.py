@@ -32,9 +32,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from grantlens.llm.words import slices
+from grantlens.llm.words import with_columns
 
 
 def split_pattern(letters: str, digits: str, spaces: str) -> str:
@@ -64,8 +63,8 @@ def splitter(text: str) -> re.Pattern | regex.Pattern:
 
 
 #: Entries that the tables of words and of token pairs may hold before they start anew.
-MOST_WORDS = 250_000
-MOST_PAIRS = 250_000
+MOST_WORDS = 150_000
+MOST_PAIRS = 150_000
 
 
 def byte_letters() -> list[str]:
@@ -216,21 +215,17 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     whether the ids decode to the same text. NULL counts as an empty text and gets
     an empty array. Columns of these names are replaced.
     """
-    kept = docs.drop("tokens", "round_trip")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(part: pa.RecordBatch) -> list[pa.Array]:
         found = automaton(definition)
-        for batch in chain.from_iterable(slices(b, "text") for b in batches):
-            ids, same = [], []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                ids.append(np.array(found.encode(text), np.int32))
-                same.append(found.decode(ids[-1].tolist()) == text)
-            new = [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
-            yield pa.record_batch([*batch.columns, *new], names=[*batch.schema.names, "tokens", "round_trip"])
-
-    schema = StructType([*kept.schema, *StructType.fromDDL("tokens array<int>, round_trip boolean")])
-    return kept.mapInArrow(run, schema)
+        ids, same = [], []
+        for text in part.column("text"):
+            text = text.as_py() or ""
+            ids.append(np.array(found.encode(text), np.int32))
+            same.append(found.decode(ids[-1].tolist()) == text)
+        return [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
+
+    return with_columns(docs, "tokens array<int>, round_trip boolean", run)
 
 
 def decode(docs: DataFrame, definition: str) -> DataFrame:

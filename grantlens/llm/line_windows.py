@@ -9,10 +9,11 @@ doc_id and line. Each removed line is still there at some earlier place.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.llm.words import with_columns
 from grantlens.session import stored
 
 WINDOW = 3
@@ -65,30 +66,25 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
     share a doc_id count as one document.
     """
 
-    @F.pandas_udf("struct<text string, n_removed_lines int>")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, own in zip(texts, spans, strict=True):
-            if own is None or text is None:
-                rows.append((text, 0))
-                continue
-            lines = text.split("\n")
+    def cut(part: pa.RecordBatch) -> list[pa.Array]:
+        texts, removed = [], []
+        for text, spans in zip(part.column("text"), part.column("spans"), strict=True):
+            lines, own = text.as_py().split("\n"), spans.as_py()
             change = np.zeros(len(lines) + 1, np.int64)
             np.add.at(change, [s["first"] for s in own], 1)
             np.add.at(change, [s["last"] + 1 for s in own], -1)
             stays = np.cumsum(change)[:-1] == 0
-            rows.append(("\n".join([line for line, stay in zip(lines, stays, strict=True) if stay]), int((~stays).sum())))
-        return pd.DataFrame(rows, columns=["text", "n_removed_lines"])
-
-    others = [c for c in docs.columns if c not in ("text", "n_removed_lines")]
-    whole = docs.select("doc_id", "text", F.struct(*others).alias("row"))
-    joined = whole.join(repetitions(docs), "doc_id", "left")
-    untouched = F.struct("text", F.lit(0).alias("n_removed_lines"))
-    changed = joined.where("spans IS NOT NULL").select("row", cut("text", "spans").alias("new"))
+            texts.append("\n".join([line for line, stay in zip(lines, stays, strict=True) if stay]))
+            removed.append(int((~stays).sum()))
+        return [pa.array(texts, pa.string()), pa.array(removed, pa.int32())]
+
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_removed_lines"))).alias("others")
+    joined = docs.select("doc_id", "text", others).join(repetitions(docs), "doc_id", "left")
+    changed = with_columns(joined.where("spans IS NOT NULL"), "text string, n_removed_lines int", cut)
+    untouched = joined.where("spans IS NULL").withColumn("n_removed_lines", F.lit(0))
     return (
-        joined.where("spans IS NULL")
-        .select("row", untouched.alias("new"))
-        .unionByName(changed)
-        .select("row.*", "new.*")
-        .select(*[c for c in docs.columns if c != "n_removed_lines"], "n_removed_lines")
+        untouched.select("others", "text", "n_removed_lines")
+        .unionByName(changed.select("others", "text", "n_removed_lines"))
+        .select("others.*", "text", "n_removed_lines")
+        .select(*(c for c in docs.columns if c != "n_removed_lines"), "n_removed_lines")
     )

@@ -17,12 +17,11 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.words import per_text, slices, words_of
+from grantlens.llm.words import per_text, slices, with_columns, words_of
 
 BUCKETS = 1 << 15
 
@@ -131,18 +130,10 @@ def graded(docs: DataFrame, model: GradeModel, least_grade: int = 1, least_tail:
     expected grade and probability 0. Columns of these names are replaced.
     """
 
-    @F.pandas_udf("struct<expected_grade double, tail_probability double>")
-    def marks(texts):
-        batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-        found = [x for part in slices(batch, "text") for x in _features(part.column("text"))]
+    def marks(part: pa.RecordBatch) -> list[pa.Array]:
+        found = list(_features(part.column("text")))
         tail = model.tail(np.array([float(value @ model.weights[at]) for at, value in found]))
         tail[[not len(at) for at, _ in found]] = 0
-        return pd.DataFrame({"expected_grade": tail.sum(axis=1), "tail_probability": tail[:, least_grade - 1]})
-
-    new = ("expected_grade", "tail_probability", "accepted")
-    kept = F.struct(*(c for c in docs.columns if c not in new)).alias("kept")
-    return (
-        docs.select(kept, marks("text").alias("marks"))
-        .select("kept.*", "marks.*")
-        .withColumn("accepted", F.col("tail_probability") >= least_tail)
-    )
+        return [pa.array(tail.sum(axis=1)), pa.array(tail[:, least_grade - 1]), pa.array(tail[:, least_grade - 1] >= least_tail)]
+
+    return with_columns(docs, "expected_grade double, tail_probability double, accepted boolean", marks)

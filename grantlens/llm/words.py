@@ -9,12 +9,14 @@ where the word stands.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -119,6 +121,24 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 21) -> Ite
         i = j
 
 
+def with_columns(docs: DataFrame, ddl: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """``docs`` with the columns ``ddl``, computed from slices of bounded text size.
+
+    ``compute`` gets a slice with all columns of ``docs`` and returns the new ones.
+    Columns of the same names are replaced.
+    """
+    new = StructType.fromDDL(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                others = [(n, c) for n, c in zip(part.schema.names, part.columns, strict=True) if n not in new.names]
+                names = [n for n, _ in others] + new.names
+                yield pa.record_batch([c for _, c in others] + compute(part), names=names)
+
+    return docs.mapInArrow(run, StructType([*(f for f in docs.schema if f.name not in new.names), *new]))
+
+
 def per_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sum ``values`` (one row per word) within each text; zero for a text without words."""
     sums = np.zeros((len(firsts) - 1, *values.shape[1:]), values.dtype)
