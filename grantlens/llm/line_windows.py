@@ -69,6 +69,10 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
     def cut(part: pa.RecordBatch) -> list[pa.Array]:
         texts, removed = [], []
         for text, spans in zip(part.column("text"), part.column("spans"), strict=True):
+            if not spans.is_valid:
+                texts.append(text.as_py())
+                removed.append(0)
+                continue
             lines, own = text.as_py().split("\n"), spans.as_py()
             change = np.zeros(len(lines) + 1, np.int64)
             np.add.at(change, [s["first"] for s in own], 1)
@@ -80,11 +84,8 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
 
     others = F.struct(*(c for c in docs.columns if c not in ("text", "n_removed_lines"))).alias("others")
     joined = docs.select("doc_id", "text", others).join(repetitions(docs), "doc_id", "left")
-    changed = with_columns(joined.where("spans IS NOT NULL"), "text string, n_removed_lines int", cut)
-    untouched = joined.where("spans IS NULL").withColumn("n_removed_lines", F.lit(0))
     return (
-        untouched.select("others", "text", "n_removed_lines")
-        .unionByName(changed.select("others", "text", "n_removed_lines"))
+        with_columns(joined, "text string, n_removed_lines int", cut)
         .select("others.*", "text", "n_removed_lines")
         .select(*(c for c in docs.columns if c != "n_removed_lines"), "n_removed_lines")
     )
