@@ -23,11 +23,12 @@ from pyspark.sql.window import Window
 from grantlens.functions.columns import year_window
 from grantlens.operators.clean import CleanTables
 
+# Counts below 2**12 are exact: the sketch then still holds every distinct value's hash.
 SKETCH_LG_K = 14
 
 
 def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_country_year_output(tables: CleanTables, year_start: int = 2004, year_end: int = 2024) -> DataFrame:

@@ -179,12 +179,10 @@ def classifier_metrics(model: PipelineModel, training_set: DataFrame) -> DataFra
     cells = grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
-    everyone = Window.partitionBy()
-    correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)).over(everyone)
-    total = F.sum("count").over(everyone)
-    return cells.select(
-        "actual", "predicted", "count", F.try_divide(correct.cast("double"), total.cast("double")).alias("accuracy")
-    ).orderBy("actual", "predicted")
+    # Over all test rows, those of a label unknown to the model included.
+    right = F.count_if(F.col("actual").eqNullSafe(F.col("predicted"))).cast("double")
+    accuracy = pairs.agg(F.try_divide(right, F.count(F.lit(1)).cast("double")).alias("accuracy"))
+    return cells.crossJoin(F.broadcast(accuracy)).orderBy("actual", "predicted")
 
 
 def _saved(df: DataFrame, path: str) -> bool:

@@ -53,13 +53,13 @@ PATENT_COLUMNS = [
 
 
 def patent_lines(g_patent: DataFrame) -> DataFrame:
-    """Normalised grant lines: key id, strict date, text title, release time, line number."""
+    """Normalised grant lines: key id, strict date, text title, line number, and the release time where there is one."""
     return g_patent.select(
         key("patent_id").alias("patent_id"),
         strict_date("patent_date").alias("grant_date"),
         text("patent_title").alias("title"),
-        F.col("release_ts"),
         F.col("line_no"),
+        *(c for c in g_patent.columns if c == "release_ts"),
     )
 
 

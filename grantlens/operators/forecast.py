@@ -18,6 +18,7 @@ from grantlens.operators.summaries import ALL_COUNTRIES
 
 # Names given to trajectory clusters: the first goes to the cluster with the
 # largest centroid volume, the others to the rest by falling centroid growth.
+MOST_STARTS = 20
 CLUSTER_NAMES = ("Established Leaders", "Rising Stars", "Emerging", "Declining")
 
 
@@ -136,9 +137,14 @@ def trajectory_clusters(features: DataFrame, k: int = 4, seed: int = 42) -> Data
             "country", "volume", "growth", F.lit(0).alias("cluster"), F.lit(CLUSTER_NAMES[0]).alias("cluster_name")
         )
     vec = VectorAssembler(inputCols=["volume", "growth"], outputCol="features").transform(points)
-    model = KMeans(
-        k=min(k, distinct_points), seed=seed, maxIter=1000, tol=0.0, featuresCol="features", predictionCol="cluster"
-    ).fit(vec)
+    wanted = min(k, distinct_points)
+    # A start can leave a cluster empty, for example beside a far outlier; another start then fills it.
+    for start in range(seed, seed + MOST_STARTS):
+        model = KMeans(
+            k=wanted, seed=start, maxIter=1000, tol=0.0, featuresCol="features", predictionCol="cluster"
+        ).fit(vec)
+        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+            break
     # The model holds at most k centres: naming them is bookkeeping on k rows.
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     leader = max(centres, key=lambda c: (c[1], -c[0]))

@@ -14,6 +14,7 @@ Layout under the output folder::
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 from functools import reduce
@@ -38,6 +39,8 @@ from grantlens.sources.sinks import export_csv, export_json_array, export_json_r
 SUMMARY_TABLES = ("patent_yearly_summary", "company_yearly_summary", "monthly_volume_summary")
 REPORT_MESSAGE = "Pipeline phase 4 reports successfully generated."
 
+logger = logging.getLogger(__name__)
+
 
 def _count_rows(name: str, rows_in: DataFrame, written: DataFrame, empty_keys: DataFrame | None) -> DataFrame:
     """One report row: each input row is tagged with the counter it adds to, then summed."""
@@ -240,6 +243,7 @@ def full_refresh_run(raw: RawTables, out_dir: str) -> DataFrame:
         try:
             written = stage()
         except Exception:
+            logger.exception("stage %s failed", name)
             results.append((name, False, 0))
             break
         results.append((name, True, written))

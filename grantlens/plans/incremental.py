@@ -58,8 +58,8 @@ def incremental_summary_refresh(raw: RawTables, out_dir: str, cutoff: str = "202
     """Build summaries from lines released before ``cutoff`` (UTC), append the later batch,
     recompute only the affected periods and return the final yearly summary."""
     spark = raw.g_patent.sparkSession
-    before = raw.g_patent.where(F.col("release_ts") < F.to_timestamp(F.lit(cutoff)))
-    after = raw.g_patent.where(F.col("release_ts") >= F.to_timestamp(F.lit(cutoff)))
+    before = raw.g_patent.where(F.col("release_ts") < F.to_timestamp(F.lit(f"{cutoff}Z")))
+    after = raw.g_patent.where(F.col("release_ts") >= F.to_timestamp(F.lit(f"{cutoff}Z")))
     patents_path = os.path.join(out_dir, "patents")
     yearly_path = os.path.join(out_dir, "patent_yearly_summary")
     monthly_path = os.path.join(out_dir, "monthly_volume_summary")

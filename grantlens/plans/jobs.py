@@ -10,6 +10,7 @@ files put them in a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,13 @@ from grantlens.operators import (
 from grantlens.operators.analytics import PatentFilter
 from grantlens.operators.clean import CleanTables, build_patents
 from grantlens.plans import batch, incremental
-from grantlens.session import checkpoint_root, fresh_folder
+from grantlens.session import checkpoint_root, fresh_folder, stored
 from grantlens.sources import sinks, xml_records
 from grantlens.sources.raw import RawTables, read_table
 from grantlens.streaming import ingest
 
+logger = logging.getLogger(__name__)
+
 
 def clean_tables(spark: SparkSession, base_dir: str) -> CleanTables:
     checkpoint_root(spark)
@@ -48,15 +51,15 @@ def indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_patent_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.patent_yearly_summary(clean_tables(spark, base_dir))
+    return _written(spark, summaries.patent_yearly_summary(clean_tables(spark, base_dir)), "patent_yearly_summary")
 
 
 def run_company_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.company_yearly_summary(clean_tables(spark, base_dir))
+    return _written(spark, summaries.company_yearly_summary(clean_tables(spark, base_dir)), "company_yearly_summary")
 
 
 def run_monthly_volume_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.monthly_volume_summary(clean_tables(spark, base_dir))
+    return _written(spark, summaries.monthly_volume_summary(clean_tables(spark, base_dir)), "monthly_volume_summary")
 
 
 # Named queries --------------------------------------------------------------
@@ -240,12 +243,22 @@ def checked_xml(spark: SparkSession, base_dir: str) -> DataFrame:
     return xml_records.checked_records(read_table(spark, base_dir, "grant_xml"))
 
 
+def _report_problems(checked: DataFrame) -> None:
+    """Store and log how many records are malformed or lack a bibliography."""
+    counts = stored(xml_records.record_problems(checked), "xml-problems").first()
+    logger.info("%d malformed records, %d without bibliography", counts.malformed, counts.without_bibliography)
+
+
 def run_xml_split_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return xml_records.xml_split_records(checked_xml(spark, base_dir))
+    records = stored(checked_xml(spark, base_dir).drop("elements"), "xml-records")
+    _report_problems(records)
+    return xml_records.xml_split_records(records)
 
 
 def run_xml_bibliography(spark: SparkSession, base_dir: str) -> DataFrame:
-    return xml_records.xml_bibliography(checked_xml(spark, base_dir))
+    parsed = stored(checked_xml(spark, base_dir).drop("record"), "xml-elements")
+    _report_problems(parsed)
+    return xml_records.xml_bibliography(parsed)
 
 
 def run_xml_key_info(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,19 +372,21 @@ def run_cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_append_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store patents released before 2020, append the later batch twice; return the table."""
     raw = RawTables.read(spark, base_dir)
-    cutoff = F.to_timestamp(F.lit("2020-01-01 00:00:00"))
+    cutoff = F.to_timestamp(F.lit("2020-01-01T00:00:00Z"))
     path = os.path.join(fresh_folder(spark, "append"), "patents")
     build_patents(raw.g_patent.where(F.col("release_ts") < cutoff), raw.g_cpc_current).write.parquet(path)
     later = build_patents(raw.g_patent.where(F.col("release_ts") >= cutoff), raw.g_cpc_current)
-    maintenance.append_new_keys(path, later)
-    maintenance.append_new_keys(path, later)
+    for turn in ("first", "repeated"):
+        report = maintenance.append_new_keys(path, later)
+        logger.info("%s append: %d inserted, %d skipped", turn, report.inserted, report.skipped)
+        spark.createDataFrame([report]).write.parquet(os.path.join(os.path.dirname(path), f"{turn}-append-report"))
     return spark.read.parquet(path)
 
 
 def run_upsert_last_wins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge releases before 2020 into a table, then merge the later releases into it."""
     g_patent = read_table(spark, base_dir, "g_patent")
-    cutoff = F.to_timestamp(F.lit("2020-01-01 00:00:00"))
+    cutoff = F.to_timestamp(F.lit("2020-01-01T00:00:00Z"))
     candidates = maintenance.release_candidates(g_patent)
     first_path = fresh_folder(spark, "upsert")
     maintenance.upsert_last_wins(None, candidates.where(F.col("release_ts") < cutoff)).write.parquet(first_path)
@@ -390,8 +405,8 @@ def run_refresh_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     tables, _ = batch.raw_to_clean_tables(RawTables.read(spark, base_dir), fresh_folder(spark, "clean"))
-    stored, _ = batch.refresh_summaries(tables, fresh_folder(spark, "summaries"))
-    return batch.export_reports(tables, stored, fresh_folder(spark, "reports")).summary
+    written, _ = batch.refresh_summaries(tables, fresh_folder(spark, "summaries"))
+    return batch.export_reports(tables, written, fresh_folder(spark, "reports")).summary
 
 
 def run_full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -160,21 +160,25 @@ class GrantXmlStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = xml_records.checked_records(batch)
-        bad = checked.where(~F.col("p.well_formed") | ~F.col("p.has_bibliography")).select(
+        checked = xml_records.checked_records(batch).checkpoint()
+        found = xml_records.xml_bibliography(checked)
+        place = ["chunk_id", "doc_index"]
+        numbered = found.where(F.col("doc_number") != "").select(*place, F.lit(True).alias("numbered"))
+        bad = checked.join(numbered, place, "left").where("numbered IS NULL").select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             "chunk_id",
             "doc_index",
             "record",
-            F.when(~F.col("p.well_formed"), F.lit("malformed")).otherwise(F.lit("no_bibliography")).alias("reason"),
+            F.when(~F.col("well_formed"), "malformed")
+            .when(~F.col("has_bibliography"), "no_bibliography")
+            .otherwise("no_document_number")
+            .alias("reason"),
         )
         bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             self.quarantine_path
         )
         good = (
-            xml_records.xml_bibliography(checked)
-            .where(F.col("doc_number") != "")
-            .withColumn("bucket", _bucket("doc_number", self.buckets))
+            found.where(F.col("doc_number") != "").withColumn("bucket", _bucket("doc_number", self.buckets))
         )
         touched = [r[0] for r in good.select("bucket").distinct().collect()]
         if not touched:

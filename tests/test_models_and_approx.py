@@ -6,7 +6,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from grantlens.operators import approx, classifier
+from grantlens.operators import approx, classifier, forecast
 from grantlens.plans import jobs
 
 
@@ -91,3 +91,16 @@ def test_heavy_hitters_with_few_counters(spark):
     got = {r.company_id: r.links_estimate for r in approx.heavy_hitters(df, "company_id", 0.2, 20).collect()}
     assert set(got) == {"hot"}
     assert 300 - 900 / 21 <= got["hot"] <= 300
+
+
+def test_four_distinct_points_give_four_clusters(spark):
+    for far in (50.0, 1e4, 1e7):
+        points = [("a", 1.0, 0.1), ("b", 1.5, 0.2), ("c", 2.0, -0.1), ("d", far, 0.0)]
+        got = forecast.trajectory_clusters(spark.createDataFrame(points, "country string, volume double, growth double"))
+        assert len({r.cluster for r in got.collect()}) == 4
+
+
+def test_small_approximate_counts_are_exact(spark):
+    rows = spark.range(100 * 60).selectExpr("id % 60 AS g", "concat('x', id) AS v")
+    got = rows.groupBy("g").agg(approx.approx_distinct("v").alias("n"))
+    assert {r.n for r in got.collect()} == {100.0}

@@ -61,5 +61,4 @@ def test_xml_stream_keeps_first_copy(spark, data_dir, tmp_folder):
     first = bib.groupBy("doc_number").agg(F.min(F.struct("chunk_id", "doc_index", *xml_records.BIBLIOGRAPHY_COLUMNS[1:])).alias("b"))
     expected = first.select("doc_number", *[F.col(f"b.{c}") for c in xml_records.BIBLIOGRAPHY_COLUMNS[1:]])
     assert_same_rows(job.bibliography(spark).collect(), expected.collect())
-    bad = xml_records.checked_records(xml).where(~F.col("p.well_formed") | ~F.col("p.has_bibliography")).count()
-    assert job.quarantine(spark).count() == bad
+    assert job.quarantine(spark).count() == xml_records.split_records(xml).count() - bib.count()
