@@ -1,7 +1,7 @@
 """Command-line entry point.
 
     python -m grantlens full-refresh --input RAW_DIR --output OUT_DIR
-        Raw files -> clean tables -> summaries -> reports, stopping at the
+        Raw files (Parquet, or tab-separated with --format tsv) -> clean tables -> summaries -> reports, stopping at the
         first failing stage; prints one line per stage and exits non-zero
         when a stage failed.
 
@@ -16,7 +16,7 @@ import argparse
 import sys
 
 from grantlens.plans import batch, jobs
-from grantlens.session import build_session
+from grantlens.session import build_session, checkpoint_root
 from grantlens.sources.raw import RawTables
 
 
@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-refresh", help="run the whole batch")
     full.add_argument("--input", required=True)
     full.add_argument("--output", required=True)
+    full.add_argument("--format", choices=("parquet", "tsv"), default="parquet")
     full.add_argument("--master", default=None)
     one = sub.add_parser("run", help="run one job and show its rows")
     one.add_argument("job")
@@ -36,7 +37,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master)
     if args.command == "full-refresh":
-        stages = batch.full_refresh_run(RawTables.read(spark, args.input), args.output).collect()
+        checkpoint_root(spark)
+        if args.format == "tsv":
+            raw = RawTables.read_tsv(spark, args.input, f"{args.output}/rejected")
+        else:
+            raw = RawTables.read(spark, args.input)
+        stages = batch.full_refresh_run(raw, args.output).collect()
         for s in stages:
             print(f"{s.stage}\tok={s.ok}\trows_written={s.rows_written}")
         return 0 if all(s.ok for s in stages) else 1

@@ -9,6 +9,7 @@ schema, so no inference pass runs over the data.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 S = T.StringType()
+logger = logging.getLogger(__name__)
 
 
 def _strings(*names: str) -> list[T.StructField]:
@@ -117,21 +119,36 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def _tsv_header(spark: SparkSession, path: str) -> list[str]:
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        raise ValueError(f"empty bulk file: {path}")
+    return [h.strip().strip('"').strip() for h in first[0][0].split("\t")]
+
+
+def rejected_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file, line) of the lines that ``scan_raw_tsv`` rejects: those with more fields than the header."""
+    width = len(_tsv_header(spark, path))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return lines.where(F.size(F.split("line", "\t", -1)) > width)
+
+
 def scan_raw_tsv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read headered, tab-separated bulk files with quoting off and every field a string.
 
     Quotes stay in values (``key``/``text`` remove them later). Short lines
     are padded with NULLs; lines with more fields than the header are
-    rejected, since the CSV reader would silently truncate them. Each data
+    left to ``rejected_tsv_lines``, since the CSV reader would silently truncate them. Each data
     line gets ``line_no``, its 0-based position in (file path, offset) order,
     which orders every "first line wins" rule downstream. The position is
     computed from per-split line counts, so no task sees more than its split.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        raise ValueError(f"empty bulk file: {path}")
-    header = first[0][0]
-    names = [h.strip().strip('"').strip() for h in header.split("\t")]
+    names = _tsv_header(spark, path)
     wanted = columns or names
     missing = [c for c in wanted if c not in names]
     if missing:
@@ -187,3 +204,32 @@ class RawTables:
             "locations",
         ]
         return cls(**{n: read_table(spark, base_dir, n) for n in names})
+
+    @classmethod
+    def read_tsv(cls, spark: SparkSession, base_dir: str, rejects_dir: str) -> "RawTables":
+        """Read ``{base_dir}/{table}.tsv`` bulk files, and ``locations.parquet`` beside them.
+
+        Lines with more fields than their header are written to
+        ``{rejects_dir}/{table}`` and their number is logged. Only g_patent must be
+        there; another missing file gives a warning and an empty table.
+        """
+        tables = {}
+        for name in ("g_patent", *(f for f in cls.__dataclass_fields__ if f not in ("g_patent", "locations"))):
+            path = os.path.join(base_dir, f"{name}.tsv")
+            columns = [f.name for f in RAW_SCHEMAS[name] if f.name not in ("line_no", "release_ts")]
+            if not _exists(spark, path):
+                if name == "g_patent":
+                    raise FileNotFoundError(path)
+                logger.warning("%s is missing; going on without it", path)
+                tables[name] = spark.createDataFrame([], RAW_SCHEMAS[name])
+                continue
+            rejects = os.path.join(rejects_dir, name)
+            rejected_tsv_lines(spark, path).write.parquet(rejects)
+            logger.info("%s: %d lines rejected", path, spark.read.parquet(rejects).count())
+            tables[name] = scan_raw_tsv(spark, path, columns)
+        if _exists(spark, os.path.join(base_dir, "locations.parquet")):
+            tables["locations"] = read_table(spark, base_dir, "locations")
+        else:
+            logger.warning("locations.parquet is missing; inventors get no country")
+            tables["locations"] = spark.createDataFrame([], RAW_SCHEMAS["locations"])
+        return cls(**tables)

@@ -2,10 +2,9 @@
 
 import os
 
-
-
+from grantlens.operators.clean import CleanTables
 from grantlens.sources import sinks, xml_records
-from grantlens.sources.raw import scan_raw_tsv
+from grantlens.sources.raw import RawTables, scan_raw_tsv
 
 
 def test_scan_raw_tsv(spark, tmp_folder):
@@ -81,3 +80,48 @@ def test_json_array_sink(spark, tmp_folder):
     sinks.export_json_array(df.limit(0), os.path.join(tmp_folder, "b"))
     assert json.loads(sinks.read_text_file(spark, os.path.join(tmp_folder, "b"))) == []
 
+
+
+def test_tsv_files_to_clean_tables(spark, tmp_folder, caplog):
+    """Made-up bulk files with quotes, a line of too many fields and a missing file."""
+    files = {
+        "g_patent": [
+            "patent_id patent_type patent_date patent_title wipo_kind num_claims withdrawn filename",
+            '"1"|utility|2010-05-04|"First title"|B2|3|0|f',
+            "2|utility|2010-05-11|Second|B2|3|0|f",
+            "2|utility|2012-05-11|Later line of the same patent|B2|3|0|f",
+            "3|utility|1999-05-11|Too early|B2|3|0|f",
+            "4|utility|2011-01-04|Split|title|B2|3|0|f",
+            "5|utility|2011-01-04",
+        ],
+        "g_cpc_current": [
+            "patent_id cpc_sequence cpc_section cpc_class cpc_subclass cpc_group cpc_type",
+            "1|0|G|G06|G06F|G06F16/245|inventional",
+        ],
+        "g_inventor_disambiguated": [
+            "patent_id inventor_sequence inventor_id disambig_inventor_name_first disambig_inventor_name_last "
+            "gender_code location_id",
+            "1|0|a|Ann|Lee|F|",
+            "3|0|b|Bob|Ray|M|",
+        ],
+        "g_patent_abstract": ["patent_id patent_abstract", "2|An abstract."],
+    }
+    for name, (header, *lines) in files.items():
+        header = "\t".join(f'"{c}"' for c in header.split())
+        with open(os.path.join(tmp_folder, f"{name}.tsv"), "w") as f:
+            f.write("\n".join([header, *(line.replace("|", "\t") for line in lines)]) + "\n")
+    rejects = os.path.join(tmp_folder, "rejected")
+    t = CleanTables.from_raw(RawTables.read_tsv(spark, tmp_folder, rejects))
+    got = {(r.patent_id, r.title, str(r.filing_date), r.cpc_section) for r in t.patents.collect()}
+    assert got == {
+        ("1", "First title", "2010-05-04", "G"),
+        ("2", "Second", "2010-05-11", None),
+        ("5", "Unknown Title", "2011-01-04", None),
+    }
+    assert [tuple(r) for r in t.patent_inventors.collect()] == [("1", "a")]
+    assert [r.inventor_id for r in t.inventors.collect()] == ["a"]
+    assert [tuple(r) for r in t.g_abstract.collect()] == [("2", "An abstract.")]
+    assert t.companies.count() == t.patent_companies.count() == 0
+    assert "g_assignee_disambiguated.tsv is missing" in caplog.text
+    rejected = spark.read.parquet(os.path.join(rejects, "g_patent")).collect()
+    assert [r.line.split("\t")[0] for r in rejected] == ["4"]
