@@ -8,53 +8,65 @@ doc_id and line. Each removed line is still there at some earlier place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.words import with_columns
+from grantlens.llm.words import lines_of, mixed, slices, with_columns
 from grantlens.session import stored
 
 WINDOW = 3
 
 
-def _lines(text: Column) -> Column:
-    """An array of (h, no) for the non-blank lines of a text: hash without outer white space, line number."""
-    numbered = F.transform(
-        F.split(text, "\n"),
-        lambda line, no: F.struct(F.trim(F.translate(line, "\t\r\x0b\f", "    ")).alias("line"), no.alias("no")),
-    )
-    return F.transform(
-        F.filter(numbered, lambda x: x["line"] != ""),
-        lambda x: F.struct(F.xxhash64(x["line"]).alias("h"), x["no"].alias("no")),
-    )
+def windows(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, text_key, first, last, again) for every window of three non-blank lines of ``docs``.
 
+    ``first`` and ``last`` are line numbers, ``text_key`` is a hash of the whole
+    text, and ``again`` marks windows that occur earlier in the same text.
+    """
 
-def windows(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, first, last) for every window of three non-blank lines of ``docs``."""
-    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines")).where(F.size("lines") >= WINDOW)
-    starts = F.transform(
-        F.slice("lines", F.lit(1), F.size("lines") - (WINDOW - 1)),
-        lambda x, i: F.struct(
-            F.xxhash64(*(F.get("lines", i + k)["h"] for k in range(WINDOW))).alias("key"),
-            x["no"].alias("first"),
-            F.get("lines", i + (WINDOW - 1))["no"].alias("last"),
-        ),
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(slices(b, "text") for b in batches):
+            hashes, text, number = lines_of(batch.column("text"))
+            at = np.flatnonzero(text[: 1 - WINDOW] == text[WINDOW - 1 :])
+            keys = np.zeros(len(at), np.uint64)
+            for k in range(WINDOW):
+                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
+            order = np.lexsort((at, keys, text[at]))
+            again = np.zeros(len(at), bool)
+            same = (keys[order][1:] == keys[order][:-1]) & (text[at][order][1:] == text[at][order][:-1])
+            again[order[1:][same]] = True
+            rows = pa.array(text[at])
+            yield pa.record_batch(
+                {
+                    "key": keys.view(np.int64),
+                    "doc_id": batch.column("doc_id").take(rows),
+                    "text_key": batch.column("text_key").take(rows),
+                    "first": number[at].astype(np.int32),
+                    "last": number[at + WINDOW - 1].astype(np.int32),
+                    "again": again,
+                }
+            )
+
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        run, f"key bigint, doc_id {ids}, text_key bigint, first int, last int, again boolean"
     )
-    return lines.select("doc_id", F.inline(starts)).select("key", "doc_id", "first", "last")
 
 
 def repetitions(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): per document the line ranges of windows that occur earlier in the corpus."""
-    found = windows(docs)
-    place = F.struct("doc_id", "first")
+    """(doc_id, text_key, spans): per document the line ranges of windows that occur earlier in the corpus."""
+    found = stored(windows(docs), "line-windows")
     earliest = stored(
-        found.groupBy("key").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
+        found.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "repeated-windows",
     )
-    later = found.join(earliest, "key").where(place > F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    later = found.join(earliest, "key").where(F.col("again") | (F.col("doc_id") > F.col("earliest")))
+    return later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def without_repetitions(docs: DataFrame) -> DataFrame:
@@ -62,8 +74,8 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id, the key, and text. Blank lines don't count for
     windows and go with the window around them. Texts of fewer than three
-    non-blank lines, empty and NULL ones included, stay as they are. Rows that
-    share a doc_id count as one document.
+    non-blank lines, empty and NULL ones included, stay as they are. So do rows
+    without a doc_id, and the repeated windows of rows that share one.
     """
 
     def cut(part: pa.RecordBatch) -> list[pa.Array]:
@@ -83,7 +95,8 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
         return [pa.array(texts, pa.string()), pa.array(removed, pa.int32())]
 
     others = F.struct(*(c for c in docs.columns if c not in ("text", "n_removed_lines"))).alias("others")
-    joined = docs.select("doc_id", "text", others).join(repetitions(docs), "doc_id", "left")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), others)
+    joined = keyed.join(repetitions(docs), ["doc_id", "text_key"], "left").select("text", "spans", "others")
     return (
         with_columns(joined, "text string, n_removed_lines int", cut)
         .select("others.*", "text", "n_removed_lines")

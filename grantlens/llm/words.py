@@ -96,6 +96,21 @@ def words_of(texts: pa.Array, plain: bool = False) -> Words:
     return Words(_hashes(data, starts, ends), starts, ends, counts, data, offsets)
 
 
+def lines_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text number and line number of every line with a word; white space around a line doesn't count."""
+    data, offsets = text_bytes(texts)
+    breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
+    solid = np.flatnonzero(~IS_SPACE[data])
+    text = np.searchsorted(offsets, solid, side="right") - 1
+    line = breaks[solid] + text  # texts follow each other without a break
+    edge = np.flatnonzero(np.diff(line)) + 1
+    if not len(solid):
+        return np.zeros(0, np.uint64), solid, solid
+    first, last = np.concatenate(([0], edge)), np.concatenate((edge, [len(solid)])) - 1
+    text = text[first]
+    return _hashes(data, solid[first], solid[last] + 1), text, breaks[solid[first]] - breaks[offsets[text]]
+
+
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     i = 0

@@ -35,3 +35,10 @@ def test_random_documents(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert line_windows.without_repetitions(df).collect() == []
+
+
+def test_rows_that_share_an_id(spark):
+    rows = [(1, "a\nb\nc"), (2, "x\na\nb\nc\ny"), (2, "x\na\nb\nc\ny"), (2, "short"), (None, "a\nb\nc")]
+    got = line_windows.without_repetitions(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, "a\nb\nc", 0), (2, "short", 0), (2, "x\ny", 3), (2, "x\ny", 3), (None, "a\nb\nc", 0)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
