@@ -131,7 +131,7 @@ def company_market_share(
 ) -> DataFrame:
     """The n largest company names by linked patents, with two period counts and shares."""
     years = tables.patents.select("patent_id", F.year("filing_date").alias("year"))
-    links = tables.patent_companies.join(tables.companies, "company_id").join(years, "patent_id")
+    links = tables.patent_companies.join(tables.company_names, "company_id").join(years, "patent_id")
     per_name = links.groupBy("company_name").agg(
         F.count_if(F.col("year").between(first_year, split_year - 1)).alias("count_2000s"),
         F.count_if(F.col("year").between(split_year, last_year)).alias("count_2010s"),
@@ -220,7 +220,7 @@ def grant_delay(tables: CleanTables, f: PatentFilter = DEFAULT_FILTER) -> DataFr
     if tables.applications is None:
         raise ValueError("grant_delay needs the applications table")
     p = filtered_patents(tables, f, classified=True).select("patent_id", "cpc_section", "filing_date")
-    inv = tables.inventors.select("inventor_id", "country")
+    inv = tables.inventor_countries
     if f.countries:
         inv = inv.where(F.col("country").isin(*f.countries))
     apps = tables.applications.select("patent_id", "application_date")
@@ -257,7 +257,7 @@ def assignee_type_trends(tables: CleanTables, f: PatentFilter = DEFAULT_FILTER)
     """
     p = with_any_inventor_from(tables, filtered_patents(tables, f), f.countries)
     p = p.select("patent_id", F.year("filing_date").alias("year"))
-    pairs = tables.patent_companies.join(p, "patent_id").join(tables.companies, "company_id")
+    pairs = tables.patent_companies.join(p, "patent_id").join(tables.company_names, "company_id")
     uni = is_university("company_name")
     gov = is_government("company_name")
     per_year = pairs.groupBy("year").agg(
@@ -276,6 +276,12 @@ def indicator_values(indicators: DataFrame, name: str) -> DataFrame:
     return indicators.where(F.col("indicator") == name).select("country", "year", "value")
 
 
+def section_trend(tables: CleanTables, f: PatentFilter, section: str) -> DataFrame:
+    """Patents of one technology section per grant year."""
+    p = with_any_inventor_from(tables, filtered_patents(tables, f), f.countries)
+    return p.where(F.col("cpc_section") == section).groupBy(F.year("filing_date").alias("year")).count()
+
+
 def green_technology_trend(
     tables: CleanTables, indicators: DataFrame, f: PatentFilter = DEFAULT_FILTER, section: str = "Y"
 ) -> DataFrame:
@@ -284,10 +290,7 @@ def green_technology_trend(
         return tables.patents.sparkSession.createDataFrame(
             [], "year int, green_count bigint, co2_emissions_mt double"
         )
-    p = with_any_inventor_from(tables, filtered_patents(tables, f), f.countries)
-    green = p.where(F.col("cpc_section") == section).groupBy(
-        F.year("filing_date").alias("year")
-    ).agg(F.count(F.lit(1)).cast("long").alias("green_count"))
+    green = section_trend(tables, f, section).withColumnRenamed("count", "green_count")
     co2 = indicator_values(indicators, "co2_emissions_mt").where(
         F.col("country") == ALL_COUNTRIES
     ).select("year", F.col("value").alias("co2_emissions_mt"))

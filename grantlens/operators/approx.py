@@ -36,8 +36,7 @@ def approx_country_year_output(tables: CleanTables, year_start: int = 2004, year
     p = tables.patents.where(year_window("filing_date", year_start, year_end)).select(
         "patent_id", F.year("filing_date").alias("year")
     )
-    inventors = tables.inventors.select("inventor_id", "country")
-    rows = tables.patent_inventors.join(inventors, "inventor_id").join(p, "patent_id")
+    rows = tables.patent_inventors.join(tables.inventor_countries, "inventor_id").join(p, "patent_id")
     return rows.groupBy("country", "year").agg(approx_distinct("patent_id").alias("patents_estimate")).select(
         "country", F.col("year").cast("int"), "patents_estimate"
     )

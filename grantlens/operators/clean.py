@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from grantlens.functions.columns import (
     year_window,
 )
 from grantlens.operators.dedup import first_by_key
+from grantlens.session import stored
 from grantlens.sources.raw import RawTables
 
 UNKNOWN_INVENTOR_ID = "unknown_inv"
@@ -141,6 +143,7 @@ def assignee_lines(g_assignee: DataFrame, patents: DataFrame) -> DataFrame:
         key("patent_id").alias("patent_id"),
         entity_id("assignee_id", UNKNOWN_COMPANY_ID).alias("company_id"),
         raw_name.alias("raw_name"),
+        key("location_id").alias("location_id"),
         "line_no",
     )
     return of_patents(lines, patents)
@@ -152,6 +155,15 @@ def build_companies(g_assignee: DataFrame, patents: DataFrame) -> DataFrame:
     return first.select("company_id", clean_company_name("raw_name").alias("company_name"))
 
 
+def build_company_countries(g_assignee: DataFrame, patents: DataFrame, locations: DataFrame) -> DataFrame:
+    """(company_id, country): where the first line of each company places it."""
+    first = first_by_key(assignee_lines(g_assignee, patents), ["company_id"], columns=["location_id"])
+    places = locations.select("location_id", F.col("country").alias("_place_country"))
+    return first.join(places, "location_id", "left").select(
+        "company_id", standardize_country("_place_country").alias("country")
+    )
+
+
 def build_patent_inventors(g_inventor: DataFrame, patents: DataFrame) -> DataFrame:
     return inventor_lines(g_inventor, patents).select("patent_id", "inventor_id").distinct()
 
@@ -212,6 +224,16 @@ class CleanTables:
     g_abstract: DataFrame
     applications: DataFrame | None = None
 
+    @cached_property
+    def inventor_countries(self) -> DataFrame:
+        """(inventor_id, country), stored once, so that joins can split inventors with very many patents."""
+        return stored(self.inventors.select("inventor_id", "country"), "inventor-countries")
+
+    @cached_property
+    def company_names(self) -> DataFrame:
+        """(company_id, company_name), stored once, so that joins can split companies with very many patents."""
+        return stored(self.companies.select("company_id", "company_name"), "company-names")
+
     @classmethod
     def from_raw(cls, raw: RawTables, years: tuple[int, int] = DEFAULT_YEARS) -> "CleanTables":
         return cls.from_patents(raw, build_patents(raw.g_patent, raw.g_cpc_current, years))

@@ -24,9 +24,8 @@ def patent_countries(tables: CleanTables) -> DataFrame:
     A patent appears once per country of its inventors. Deduplicating here
     means later distinct counts of patents per country are plain counts.
     """
-    inventors = tables.inventors.select("inventor_id", "country")
     return (
-        tables.patent_inventors.join(inventors, "inventor_id")
+        tables.patent_inventors.join(tables.inventor_countries, "inventor_id")
         .select("patent_id", "country")
         .distinct()
     )

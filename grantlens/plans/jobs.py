@@ -20,6 +20,9 @@ from grantlens.operators import (
     analytics,
     approx,
     classifier,
+    connections,
+    dashboard,
+    documents,
     forecast,
     graph,
     maintenance,
@@ -28,7 +31,7 @@ from grantlens.operators import (
     text_mining,
 )
 from grantlens.operators.analytics import PatentFilter
-from grantlens.operators.clean import CleanTables, build_patents
+from grantlens.operators.clean import CleanTables, build_company_countries, build_patents
 from grantlens.plans import batch, incremental
 from grantlens.session import checkpoint_root, fresh_folder, stored
 from grantlens.sources import sinks, xml_records
@@ -201,6 +204,49 @@ def run_keyword_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_mining.keyword_trends(text_mining.yearly_documents(clean_tables(spark, base_dir)))
 
 
+#: Inventions that the prior-art search looks for by default.
+INVENTIONS = (
+    "Solar battery storage for a photovoltaic panel",
+    "Catheter with an antibody dosage for the patient",
+    "Wireless antenna and semiconductor circuit",
+)
+
+
+def run_prior_art_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return text_mining.prior_art_search(clean_tables(spark, base_dir), INVENTIONS)
+
+
+def run_filtered_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    f = PatentFilter(2010, 2020, countries=("US", "JP"), sections=("G", "H", "Y"))
+    return dashboard.filtered_dashboard(clean_tables(spark, base_dir), f)
+
+
+# Connections --------------------------------------------------------------------
+
+
+def run_assignee_location_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw, tables = RawTables.read(spark, base_dir), clean_tables(spark, base_dir)
+    countries = build_company_countries(raw.g_assignee_disambiguated, tables.patents, raw.locations)
+    return connections.assignee_location_share(tables, countries)
+
+
+def run_inventor_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return connections.inventor_moves(clean_tables(spark, base_dir))
+
+
+def run_technology_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawTables.read(spark, base_dir)
+    return connections.technology_convergence(clean_tables(spark, base_dir).patents, raw.g_cpc_current)
+
+
+def run_patent_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested patent records, written as one JSON object per line and returned."""
+    found = documents.patent_documents(RawTables.read(spark, base_dir), clean_tables(spark, base_dir))
+    found = _written(spark, found, "patent-documents")
+    found.write.json(fresh_folder(spark, "patent-documents-json"))
+    return found
+
+
 # Classifier -------------------------------------------------------------------
 
 

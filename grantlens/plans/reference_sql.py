@@ -10,12 +10,14 @@ from grantlens.operators import (
     analytics,
     classifier,
     clean,
+    connections,
     forecast,
     graph,
     reports,
     summaries,
     text_mining,
 )
+from grantlens.plans.jobs import INVENTIONS
 
 _BASE = clean.CLEAN_TABLES_SQL + summaries.PATENT_COUNTRIES_CTE
 
@@ -56,6 +58,9 @@ def reference_sql() -> dict[str, str]:
         "trajectory_features": forecast.TRAJECTORY_FEATURES_SQL,
         "volume_anomalies": forecast.VOLUME_ANOMALIES_SQL,
         "keyword_trends": text_mining.KEYWORD_TRENDS_SQL,
+        "prior_art_search": text_mining.prior_art_sql(INVENTIONS),
+        "inventor_moves": connections.INVENTOR_MOVES_SQL,
+        "technology_convergence": connections.TECHNOLOGY_CONVERGENCE_SQL,
         "abstract_training_set": classifier.ABSTRACT_TRAINING_SET_SQL,
         "train_abstract_classifier": classifier.TRAIN_ABSTRACT_CLASSIFIER_SQL,
     }
