@@ -1,17 +1,19 @@
 """Benchmark passages in a corpus, verbatim or reworded, by latent semantic retrieval.
 
-Benchmark items are TF-IDF vectors over hashed terms, with document frequencies
-from the whole corpus. A randomised singular value decomposition gives a basis of
-their space. Every document is cut into overlapping windows of words; a window
-that lies close to an item in that space is a candidate, and is read word by
-word:
+Benchmark items are vectors over hashed telling words, those that few documents or
+few items have. A randomised singular value decomposition gives a basis of their
+space. Every document is cut into overlapping windows of words, as long as the items
+need; a window that holds enough of an item by its projection on that space is a
+candidate, and is read word by word:
 
 * when the longest common subsequence holds most of the item's telling words, in
   order, the item has leaked;
 * when it holds only a part of them, the text is a paraphrase, and counts if the
   answer, the item's last sentence, is there as well.
 
-Telling words are those that few documents have.
+A window's other words don't count against it, and all telling words count alike. So
+each stretch that the second step would accept is a candidate, however many documents
+hold the item.
 """
 
 from __future__ import annotations
@@ -31,12 +33,13 @@ from grantlens.llm.words import Words, slices, words_of
 
 BUCKET_BITS = 18
 STEP = 16
-#: Widths of windows in steps. An item is as long as the narrower one, or is searched by its parts.
-WIDTHS = (2, 4)
+#: Longer items are searched by equal parts of so many words at most.
 PART_WORDS = 64
+#: Widths of windows in steps, by the length of the part: the narrower for up to half of PART_WORDS.
+WIDTHS = (3, 6)
 OVERSAMPLING = 10
-#: Items that are searched in one pass over the documents, about. The basis then leaves out next to nothing of them.
-ITEMS_AT_ONCE = 200
+#: Parts that are searched in one pass over the documents, about. The basis then leaves out next to nothing of them.
+PARTS_AT_ONCE = 200
 
 
 class Item(NamedTuple):
@@ -76,53 +79,65 @@ def term_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
     return n[:-1], int(n[-1])
 
 
-def term_weights(docs: DataFrame, benchmark: DataFrame, least_weight: float) -> np.ndarray:
-    """Squared inverse document frequency of every hashed term, from 0 (in each text) to 1 (in one).
+def telling_terms(docs: DataFrame, benchmark: DataFrame, least_weight: float) -> np.ndarray:
+    """Which hashed terms are telling.
 
-    Terms below ``least_weight`` that are also common among benchmark items are
-    function words and get 0. Others keep some weight however frequent they are,
-    for a leaked passage may have been copied to a large part of the corpus.
+    Terms whose inverse document frequency, from 0 (in each text) to 1 (in one), is
+    below ``least_weight`` and that are also common among benchmark items are function
+    words. Others are telling however frequent they are, for a leaked passage may have
+    been copied to a large part of the corpus.
     """
     n, n_docs = term_counts(docs)
     in_items, n_items = term_counts(benchmark)
     weights = np.log((n_docs + 1) / (n + 1)) / np.log(n_docs + 2)
     common = (in_items >= 3) & (in_items >= 0.05 * n_items)
-    return np.where(weights >= least_weight, weights, np.where(common, 0, np.maximum(weights, 0.1))) ** 2
+    return (weights >= least_weight) | ~common
+
+
+def telling_words(hashes: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Which words of an item stand for it: the telling ones, or all if these are very few."""
+    own = telling[buckets(hashes)]
+    return own if own.sum() >= 4 else np.ones(len(hashes), bool)
+
+
+def parts_of(hashes: np.ndarray, telling: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The words that stand for an item, for each of its parts, and the length of the part."""
+    own = telling_words(hashes, telling)
+    for part in np.array_split(np.arange(len(hashes)), -(-len(hashes) // PART_WORDS) or 1):
+        if own[part].any():
+            yield hashes[part][own[part]], len(part)
 
 
 class Terms(NamedTuple):
-    """The terms of the items searched at once: a row number for each bucket, -1 for others, and weights."""
+    """The terms of the items searched at once: a row number for each bucket, -1 for others."""
 
     rows: np.ndarray
-    weights: np.ndarray  # by bucket
+    telling: np.ndarray  # by bucket
 
-    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place and row number of every word that is such a term."""
-        rows = self.rows[buckets(words.hashes)]
+        rows = self.rows[buckets(hashes)]
         at = np.flatnonzero(rows >= 0)
         return at, rows[at]
 
 
 def latent_basis(items: DataFrame, terms: Terms, rank: int, turns: int = 2, seed: int = 7) -> np.ndarray:
-    """Leading right singular vectors (term by dimension) of the TF-IDF matrix of ``items`` (text).
+    """Leading right singular vectors (term by dimension) of the matrix of the parts of ``items`` (text).
 
     Randomised subspace iteration. The matrix stays distributed; each turn adds up
     its product with itself and the current basis, cell by cell.
     """
-    weights = np.zeros(int(terms.rows.max()) + 1)
-    weights[terms.rows[terms.rows >= 0]] = terms.weights[terms.rows >= 0]
+    n_terms = int(terms.rows.max()) + 1
 
     def product(basis: np.ndarray) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
             for batch in chain.from_iterable(slices(b, "text") for b in batches):
                 words = words_of(batch.column("text"), plain=True)
-                at, rows = terms.of(words)
-                ends = np.searchsorted(at, words.firsts)
-                for first, end in zip(ends, ends[1:], strict=False):
-                    own, n = np.unique(rows[first:end], return_counts=True)
-                    values = n * weights[own]
-                    total[own] += values[:, None] * (values @ basis[own])
+                for first, end in zip(words.firsts, words.firsts[1:], strict=False):
+                    for part, _ in parts_of(words.hashes[first:end], terms.telling):
+                        own = np.unique(terms.of(part)[1])
+                        total[own] += basis[own].sum(axis=0)
             cells = np.flatnonzero(total)
             yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
@@ -132,7 +147,7 @@ def latent_basis(items: DataFrame, terms: Terms, rank: int, turns: int = 2, seed
         out[cells["cell"].to_numpy()] = cells["value"].to_numpy()
         return out.reshape(basis.shape)
 
-    basis = np.random.default_rng(seed).standard_normal((len(weights), min(len(weights), rank + OVERSAMPLING)))
+    basis = np.random.default_rng(seed).standard_normal((n_terms, min(n_terms, rank + OVERSAMPLING)))
     for _ in range(turns):
         basis = np.linalg.qr(product(basis))[0]
     _, turned = np.linalg.eigh(basis.T @ product(basis))
@@ -160,76 +175,62 @@ class Searcher:
         rows: list[tuple[int, str | None]],
         terms: Terms,
         basis: np.ndarray,
-        least_cosine: float,
         least_overlap: float,
         least_paraphrase: float,
     ):
         self.terms = terms
-        self.squares = terms.weights**2
-        by_row = np.zeros(len(basis))
-        by_row[terms.rows[terms.rows >= 0]] = terms.weights[terms.rows >= 0]
-        self.latent = (by_row[:, None] * basis).astype(np.float32)
-        self.limits = least_cosine, least_overlap, least_paraphrase
+        self.latent = basis.astype(np.float32)
+        self.limits = least_overlap, least_paraphrase
         self.items: list[Item] = []
-        parts, part_of, self.stretch = [], [], 1.0
+        parts: dict[int, list[np.ndarray]] = {width: [] for width in WIDTHS}
+        part_of: dict[int, list[int]] = {width: [] for width in WIDTHS}
         for item_id, text in rows:
-            words = words_of(pa.array([text], pa.string()), plain=True)
-            if not len(words.hashes):
+            words = words_of(pa.array([text], pa.string()), plain=True).hashes
+            if not len(words):
                 continue
             answer = words_of(pa.array(re.split(r"(?<=[.!?])\s+", text.strip())[-1:]), plain=True).hashes
-            self.items.append(Item(item_id, self._telling(words.hashes), self._telling(answer), len(words.hashes)))
-            for i in range(0, len(words.hashes), PART_WORDS):
-                if i == 0 or len(words.hashes) - i >= PART_WORDS // 2:
-                    at, own = terms.of(words._replace(hashes=words.hashes[i : i + PART_WORDS]))
-                    vector = self.latent[own].sum(axis=0)
-                    norm = np.sqrt(self.squares[buckets(words.hashes[i : i + PART_WORDS])].sum())
-                    if len(at) and vector.any():
-                        # Scaled so that the part itself has cosine 1 although the basis leaves some of it out.
-                        parts.append(vector * norm / (vector @ vector))
-                        part_of.append(len(self.items) - 1)
-                        self.stretch = max(self.stretch, float(norm / np.sqrt(vector @ vector)))
-        self.part_of = np.array(part_of, np.int64)
-        self.parts = np.array(parts, np.float32).reshape(-1, basis.shape[1])
+            self.items.append(Item(item_id, self._telling(words), self._telling(answer), len(words)))
+            for part, length in parts_of(words, terms.telling):
+                own = np.unique(terms.of(part)[1])
+                vector = basis[own].sum(axis=0)
+                width = WIDTHS[length > PART_WORDS // 2]
+                # Scaled so that the part's own terms count in full although the basis may leave some of them out.
+                parts[width].append(vector * (len(own) / (vector @ vector) / len(part)))
+                part_of[width].append(len(self.items) - 1)
+        self.parts = {width: np.array(x, np.float32) for width, x in parts.items() if x}
+        self.part_of = {width: np.array(x, np.int64) for width, x in part_of.items()}
 
     def _telling(self, hashes: np.ndarray) -> list[int]:
-        own = hashes[self.terms.weights[buckets(hashes)] > 0]
-        return (own if len(own) >= 4 else hashes).tolist()
+        return hashes[telling_words(hashes, self.terms.telling)].tolist()
 
     def _candidates(self, words: Words) -> np.ndarray:
-        """Rows (item, first word, end) of windows close to an item.
-
-        A window's cosine with any item is at most the share of its length that
-        lies in the items' terms, which rules out most windows at once.
-        """
-        at, rows = self.terms.of(words)
-        squares = self.squares[buckets(words.hashes)]
-        own = np.zeros(len(squares))
-        own[at] = squares[at]
-        all_sums, own_sums = (np.concatenate(([0], np.cumsum(x))) for x in (squares, own))
-        # Windows begin every few words from each text's first word on.
+        """Rows (item, first word, end) of windows that hold enough words of a part of the item, in any order."""
+        at, rows = self.terms.of(words.hashes)
+        # Windows begin every few words from each text's first word on. The last ones of a text may count words of the
+        # next one too, which adds candidates and loses none.
         per = -(-words.counts // STEP)
+        steps = np.cumsum(per) - per
         text = np.repeat(np.arange(len(per)), per)
-        first = words.firsts[text] + (np.arange(len(text)) - np.repeat(np.cumsum(per) - per, per)) * STEP
+        first = words.firsts[text] + (np.arange(len(text)) - steps[text]) * STEP
+        ends = np.searchsorted(at, np.append(first, len(words.hashes)))
+        vectors = np.zeros((len(first) + max(WIDTHS), self.latent.shape[1]), np.float32)
+        some = np.flatnonzero(ends[1:] > ends[:-1])
+        for own in np.array_split(some, len(some) // 1024 + 1):
+            if len(own):
+                low = ends[own[0]]
+                vectors[own] = np.add.reduceat(self.latent[rows[low : ends[own[-1] + 1]]], ends[own] - low, axis=0)
         found = [np.zeros((0, 3), np.int64)]
-        for width in WIDTHS:
-            end = np.minimum(first + width * STEP, words.firsts[text + 1])
-            norms = all_sums[end] - all_sums[first]
-            inside = own_sums[end] - own_sums[first]
-            some = np.flatnonzero(inside > np.maximum((self.limits[0] / self.stretch) ** 2 * norms, 1e-9))
-            if not len(some):
-                continue
-            low, high = np.searchsorted(at, first[some]), np.searchsorted(at, end[some])
-            sizes = high - low
-            starts = np.cumsum(sizes) - sizes
-            flat = np.repeat(low - starts, sizes) + np.arange(int(sizes.sum()))
-            vectors = np.add.reduceat(self.latent[rows[flat]], starts, axis=0) / np.sqrt(norms[some])[:, None]
-            window, part = np.nonzero(vectors @ self.parts.T >= self.limits[0])
-            found.append(np.stack((self.part_of[part], first[some][window], end[some][window]), axis=1))
+        for width, parts in self.parts.items():
+            shares = vectors @ parts.T
+            held = sum(shares[i : i + len(first)] for i in range(width))
+            window, part = np.nonzero(held >= self.limits[1] - 0.01)
+            end = np.minimum(first[window] + width * STEP, words.firsts[text[window] + 1])
+            found.append(np.stack((self.part_of[width][part], first[window], end), axis=1))
         return np.concatenate(found)
 
     def search(self, words: Words) -> Iterator[tuple[int, int, float, float]]:
         """(text number, item id, share of the item in order, share of its answer) for each leak, once per pair."""
-        _, least_overlap, least_paraphrase = self.limits
+        least_overlap, least_paraphrase = self.limits
         if not len(self.parts) or not len(words.hashes):
             return
         firsts = words.firsts.tolist()
@@ -256,7 +257,6 @@ def leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     rank: int = 256,
-    least_cosine: float = 0.4,
     least_overlap: float = 0.8,
     least_paraphrase: float = 0.5,
     least_weight: float = 0.25,
@@ -271,21 +271,23 @@ def leaks(
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {ids}, item_id bigint, overlap double, answer_overlap double"
-    weights = term_weights(docs, benchmark, least_weight)
-    n_blocks = -(-benchmark.count() // ITEMS_AT_ONCE) or 1
+    telling = telling_terms(docs, benchmark, least_weight)
+    n_parts = benchmark.select(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / PART_WORDS))).first()[0] or 0
+    n_blocks = -(-n_parts // PARTS_AT_ONCE) or 1
     found = []
     for block in range(n_blocks):
         items = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block)
         rows = [(r.item_id, r.text) for r in items.orderBy("item_id").collect()]
-        own = np.unique(buckets(words_of(pa.array([t for _, t in rows], pa.string()), plain=True).hashes))
-        own = own[weights[own] > 0]
-        numbers = np.full(len(weights), -1, np.int32)
-        numbers[own] = np.arange(len(own))
-        if not len(own):
+        words = [words_of(pa.array([t], pa.string()), plain=True).hashes for _, t in rows]
+        parts = [part for hashes in words for part, _ in parts_of(hashes, telling)]
+        if not parts:
             continue
-        terms = Terms(numbers, weights)
+        own = np.unique(buckets(np.concatenate(parts)))
+        numbers = np.full(len(telling), -1, np.int32)
+        numbers[own] = np.arange(len(own))
+        terms = Terms(numbers, telling)
         basis = latent_basis(items, terms, rank)
-        searcher = Searcher(rows, terms, basis, least_cosine, least_overlap, least_paraphrase)
+        searcher = Searcher(rows, terms, basis, least_overlap, least_paraphrase)
 
         def run(batches: Iterator[pa.RecordBatch], searcher: Searcher = searcher) -> Iterator[pa.RecordBatch]:
             for batch in chain.from_iterable(slices(b, "text") for b in batches):

@@ -99,6 +99,19 @@ def test_leaks_verbatim_and_reworded(spark):
     assert semantic_decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"), empty).collect() == []
 
 
+def test_leaks_copied_to_a_third_of_all_documents(spark):
+    rng = random.Random(5)
+    items = [(i, some_text(rng, n, "q")) for i, n in enumerate((15, 18, 30, 41, 64, 150))]
+    docs = []
+    for i in range(600):
+        parts = [some_text(rng, 100) for _ in items]
+        docs.append((i, " ".join(f"{part} {text}" if i % 3 == 0 else part for part, (_, text) in zip(parts, items, strict=True))))
+    found = semantic_decontamination.leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, j) for i in range(0, 600, 3) for j in range(6)}
+
+
 def test_page_text(spark):
     article = "<h1>Title &amp; more</h1><p>First,\n one <b>bo</b>ld.<p>Second; part.<br>Next line.</p><ul><li>item</ul>"
     text = "Title & more First, one bold. Second; part. Next line. item"
