@@ -3,16 +3,18 @@
 Text nodes that share the tag path from the root mostly play the same part on a
 page. For each path the length of its text and its punctuation are put together
 and divided by the number of its nodes: article paths have long nodes with many
-full stops and commas, menus have short ones without. The ratios are smoothed
-along the page, and the content is the deepest element that holds most of the
-total. All text blocks in it are kept, so that headings and short paragraphs
-stay. Elements that name themselves something else than content (menus,
+full stops and commas, menus have short ones without. Paths whose ratio stands
+out are content. Where they lie in article or main elements, these are kept
+whole, with headings and short paragraphs. On other pages the content goes from
+the first to the last block of such a path, with the title before it, and takes
+in the deepest element that holds most of the total. Elements that name themselves something else than content (menus,
 footers, adverts, forms, reader comments) are left out from the start.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -61,6 +63,7 @@ CLOSES = {
 }
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 MAIN_SHARE = 0.7
+HEADINGS = {(f"h{i}",) for i in range(1, 7)}
 
 
 def _is_content(name: str, attributes: str, inside_article: bool) -> bool:
@@ -132,6 +135,11 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
+def _article(steps: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the outermost article or main element around a block; empty if there is none."""
+    return next((steps[: i + 1] for i, step in enumerate(steps) if step.split(" ")[0] in ("article", "main")), ())
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in order, joined by single blanks; empty for NULL."""
     blocks = list(_blocks(page or ""))
@@ -146,6 +154,7 @@ def main_text(page: str | None) -> str:
         kind[2] += 1
     ratios = np.array([kinds[p][0] / kinds[p][2] * (0.1 + kinds[p][1] / kinds[p][2]) for p in paths])
     ratios *= [5 if "article" in p or "main" in p else 1 for p in paths]
+    telling = ratios >= ratios.std()
     ratios = np.convolve(np.pad(ratios, 1, "edge"), SMOOTHING, "valid")
     below: dict[tuple[str, ...], float] = defaultdict(float)
     for ratio, (steps, _) in zip(ratios.tolist(), blocks, strict=True):
@@ -155,7 +164,20 @@ def main_text(page: str | None) -> str:
     # A lone paragraph is part of the element around it, which may have a heading.
     while top and top[-1].split(" ")[0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote"):
         top = top[:-1]
-    return " ".join(text for steps, text in blocks if steps[: len(top)] == top)
+    kept = [steps[: len(top)] == top for steps, _ in blocks]
+    areas = {_article(steps) for (steps, _), tells in zip(blocks, telling, strict=True) if tells} - {()}
+    if areas:
+        kept = [own or _article(steps) in areas for own, (steps, _) in zip(kept, blocks, strict=True)]
+    else:
+        content = np.flatnonzero(telling | kept)
+        first, last = int(content[0]), int(content[-1])
+        around = os.path.commonprefix([blocks[i][0] for i in content])
+        titles = [i for i in range(first) if paths[i][-1:] == ("h1",) and blocks[i][0][: len(around)] == around]
+        first = titles[-1] if titles else first
+        while first and paths[first - 1][-1:] in HEADINGS and blocks[first - 1][0][: len(around)] == around:
+            first -= 1
+        kept = [first <= i <= last for i in range(len(blocks))]
+    return " ".join(text for own, (_, text) in zip(kept, blocks, strict=True) if own)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

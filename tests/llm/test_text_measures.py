@@ -129,3 +129,16 @@ def test_page_text(spark):
     rows = [(i, "u", html) for i, html in enumerate(pages)]
     got = page_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: (r.text, r.n_chars) for r in got} == {i: (t, len(t)) for i, t in enumerate(pages.values())}
+
+
+def test_page_text_keeps_all_parts_of_an_article():
+    short = "".join(f"<p>Part {i}, short.</p>" for i in range(2))
+    long = "".join(f"<p>Part {i}, which is longer, and says more. It goes on.</p>" for i in range(8))
+    lead = "<p>A lead, which tells what it is about. It is short.</p>"
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul>"
+    for page in (
+        f"<body>{menu}<article><h1>Title</h1><section>{short}</section><section>{long}</section></article></body>",
+        f"<body>{menu}<div><h1>Title</h1><div>{lead}</div><div>{long}</div></div>{menu}</body>",
+    ):
+        inner = page.replace(menu, "")
+        assert page_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", inner).split())
