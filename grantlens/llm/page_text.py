@@ -8,7 +8,8 @@ out are content. Where they lie in article or main elements, these are kept
 whole, with headings and short paragraphs. On other pages the content goes from
 the first to the last block of such a path, with the title before it, and takes
 in the deepest element that holds most of the total. Elements that name themselves something else than content (menus,
-footers, adverts, forms, reader comments) are left out from the start.
+footers, adverts, forms, reader comments) are left out from the start, unless
+the page's article or most of its text is in them.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ NOT_CONTENT_NAMES = set(
     "notice notices cookie cookies consent gdpr popup modal alert "
     "share sharing social related recommended newsletter subscribe subscription signup login".split()
 )
+#: Words that may stand beside those in one name, as in "site-footer"; with others, as in "no-sidebar", it means something else.
+PLACE_NAMES = set(
+    "site page main post entry article global primary secondary top bottom left right inner outer "
+    "container wrapper wrap box block section area list item items bar links content widget widgets".split()
+)
 #: What an opening tag closes when it is still open: the tags, and the elements beyond which it does not look.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -63,24 +69,50 @@ CLOSES = {
 }
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 MAIN_SHARE = 0.7
+OTHERWISE = " other"
 HEADINGS = {(f"h{i}",) for i in range(1, 7)}
 
 
-def _is_content(name: str, attributes: str, inside_article: bool) -> bool:
-    if name in NOT_CONTENT or name == "header" and not inside_article:
-        return False
-    if attributes:
-        for m in ATTRIBUTE.finditer(attributes):
-            named = re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())
-            if name not in ("html", "body", "article", "main") and not NOT_CONTENT_NAMES.isdisjoint(named):
-                return False
-    return True
+def _named_otherwise(attributes: str, inside_article: bool) -> bool:
+    """Whether a class, id or role says that an element is not content."""
+    for m in ATTRIBUTE.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            telling = words & NOT_CONTENT_NAMES
+            if telling and words <= NOT_CONTENT_NAMES | PLACE_NAMES and not (inside_article and telling == {"header"}):
+                return True
+    return False
+
+
+def _content_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """The text blocks without those in elements that name themselves something else.
+
+    Such a name doesn't count for an element around an article, nor, on pages
+    without articles, for one around most of the text.
+    """
+    blocks = list(_blocks(page))
+    around: set[str] = set()
+    sizes: dict[str, int] = defaultdict(int)
+    for steps, text in blocks:
+        for i, step in enumerate(steps):
+            if step.endswith(OTHERWISE):
+                sizes[step] += len(text)
+            elif step.split(" ")[0] in ("article", "main"):
+                around.update(steps[:i])
+    if not sizes:
+        return blocks
+    if not any(step.split(" ")[0] in ("article", "main") for steps, _ in blocks for step in steps):
+        total = sum(len(text) for _, text in blocks)
+        around.update(step for step, size in sizes.items() if size >= MAIN_SHARE * total)
+    out = {step for step in sizes if step not in around and step.split(" ")[0] not in ("article", "main")}
+    return [(steps, text) for steps, text in blocks if out.isdisjoint(steps)]
 
 
 def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The text blocks of possible content in page order, each with the path of its element.
 
-    A path step is the tag and the number of the element among all of the page.
+    A path step is the tag and the number of the element among all of the page,
+    with a mark if the element names itself something else than content.
     """
     open_tags: list[tuple[str, str, bool]] = []  # tag, path step, whether content
     pieces: list[str] = []
@@ -124,14 +156,19 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if name in VOID or m[3].endswith("/") and name in ("svg", "path"):
             continue
         n += 1
-        content = (not open_tags or open_tags[-1][2]) and _is_content(
-            name, m[3], any(tag in ("article", "main") for tag, _, _ in open_tags)
+        inside_article = any(tag in ("article", "main") for tag, _, _ in open_tags)
+        otherwise = name not in ("html", "body") and bool(m[3]) and _named_otherwise(m[3], inside_article)
+        content = (
+            (not open_tags or open_tags[-1][2])
+            and name not in NOT_CONTENT
+            and (name != "header" or inside_article)
+            and not (otherwise and name in INLINE)
         )
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*(?:>|$)", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        open_tags.append((name, f"{name} {n}", content))
+        open_tags.append((name, f"{name} {n}{OTHERWISE if otherwise else ''}", content))
     yield from block()
 
 
@@ -142,7 +179,7 @@ def _article(steps: tuple[str, ...]) -> tuple[str, ...]:
 
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in order, joined by single blanks; empty for NULL."""
-    blocks = list(_blocks(page or ""))
+    blocks = _content_blocks(page or "")
     if not blocks:
         return ""
     kinds: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])

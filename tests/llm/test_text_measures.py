@@ -142,3 +142,13 @@ def test_page_text_keeps_all_parts_of_an_article():
     ):
         inner = page.replace(menu, "")
         assert page_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", inner).split())
+
+
+def test_page_text_in_elements_with_telling_names():
+    text = "One, two, three. Four, five."
+    for name in ("layout has-sidebar", "no-sidebar", "social-sciences", "search-result", "sidebar", "search"):
+        assert page_text.main_text(f"<div class='{name}'><article><p>{text}</p></article></div>") == text
+        assert page_text.main_text(f"<div class='{name}'><p>{text}</p></div>") == text
+    assert page_text.main_text(f"<article><div class='social-sciences'><p>{text}</p></div></article>") == text
+    for name in ("site-footer", "ad", "x comments", "cookie-banner", "sidebar-2"):
+        assert page_text.main_text(f"<article><p>{text}</p><div class='{name}'><p>{text}</p></div></article>") == text
