@@ -76,8 +76,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-warranty"]),
 ]
 
-#: Texts without any of these hold no known licence.
-STEMS = ["licen", "permission", "redistribut", "software", "warrant"]
+#: Every rule has a sentence with one of these, so texts without any hold no known licence.
+STEMS = ["licen", "permission", "redistribut", "software", "warrant", "released", "distributed"]
 #: A sentence ends at a list item, at such a sign before white space, and at a blank line.
 SENTENCE_END = r"[.!?;:]?\s*\n\s*(?:\d+\.|[*-])\s+|[.!?;:]\s+|\s*\n\s*\n\s*"
 

@@ -11,6 +11,9 @@ CASES = {
     "no stop before\nLicensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "This work is licensed under the GNU General Public License, version 3. Text goes on.": ["GPL-3.0"],
     "LICENSED under the Apache License, Version 2.0. Released under CC0.": ["Apache-2.0", "CC0-1.0"],
+    "Released under CC BY 4.0.": ["CC-BY-4.0"],
+    "Distributed under GPLv3": ["GPL-3.0"],
+    "Released\nunder Apache-2.0": ["Apache-2.0"],
     "He was licensed under the rules of the town.": [],
     f"Copyright 2020 A.\n\n{S['mit-grant']}\n\n{S['mit-notice']}\n\n{S['mit-warranty']}": ["MIT"],
     f"{S['mit-warranty']}\n\n{S['mit-notice']}\n\n{S['mit-grant']}": [],
@@ -29,6 +32,12 @@ def test_cases(spark):
     assert [got[i] for i in range(len(CASES))] == list(CASES.values())
 
 
+def test_every_rule_has_a_stem():
+    ids, rules = licence_rules.known_sentences()
+    with_stem = {i for sentence, i in ids.items() if any(stem in sentence for stem in licence_rules.STEMS)}
+    assert [rule for rule in rules if with_stem.isdisjoint(rule[1])] == []
+
+
 def test_runs_without_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = licence_rules.scanned(docs)._jdf.queryExecution().executedPlan().toString()
