@@ -53,6 +53,9 @@ SENTENCES = {
         your option) any later version.""",
     "gpl-warranty": """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;""",
     "mpl-terms": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
+    "cc0-waiver": """Should any part of the Waiver for any reason be judged legally invalid or ineffective under applicable
+        law, then the Waiver shall be preserved to the maximum extent permitted taking into account Affirmer's express
+        Statement of Purpose.""",
     "bsd-grant": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met:""",
     "bsd-source": """Redistributions of source code must retain the above copyright notice, this list of conditions and
@@ -72,12 +75,45 @@ RULES = [
     ("Apache-2.0", ["apache-grant", "apache-compliance"]),
     ("GPL-3.0", ["gpl-freedom", "gpl-warranty"]),
     ("MPL-2.0", ["mpl-terms"]),
+    ("CC0-1.0", ["cc0-waiver"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-warranty"]),
 ]
 
+#: Licences of the GNU family by name and version. Their notices differ in the program's name before and after the grant.
+GNU = {
+    "GPL-2.0": ("General", 2),
+    "GPL-3.0": ("General", 3),
+    "LGPL-3.0": ("Lesser General", 3),
+    "AGPL-3.0": ("Affero General", 3),
+}
+for _licence, (_name, _version) in GNU.items():
+    _grant = f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    _publisher = "as published by the Free Software Foundation"
+    _notices = [f"{_grant} version {_version} {_publisher}.", f"{_grant}, version {_version}, {_publisher}."]
+    for _sign in ",;":
+        _notices += [
+            f"{_grant} {_publisher}{_sign} either version {_version} of the License, or (at your option) any later version.",
+            f"{_grant} {_publisher}{_sign} version {_version} of the License.",
+            f"{_grant} {_publisher}{_sign} version {_version}.",
+        ]
+    for _i, _notice in enumerate(_notices):
+        SENTENCES[f"{_licence}-notice-{_i}"] = _notice
+        RULES.append((_licence, [f"{_licence}-notice-{_i}"]))
+
+#: The sentence by which each Creative Commons licence text binds its reader.
+for _licence, _name in {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+}.items():
+    SENTENCES[f"{_licence}-terms"] = f"""By exercising the Licensed Rights (defined below), You accept and agree to be bound
+        by the terms and conditions of this Creative Commons {_name} 4.0 International Public License ("Public License")."""
+    RULES.append((_licence, [f"{_licence}-terms"]))
+
 #: Every rule has a sentence with one of these, so texts without any hold no known licence.
-STEMS = ["licen", "permission", "redistribut", "software", "warrant", "released", "distributed"]
+STEMS = ["licen", "permission", "redistribut", "software", "warrant", "released", "distributed", "waiver"]
 #: A sentence ends at a list item, at such a sign before white space, and at a blank line.
 SENTENCE_END = r"[.!?;:]?\s*\n\s*(?:\d+\.|[*-])\s+|[.!?;:]\s+|\s*\n\s*\n\s*"
 
@@ -91,15 +127,14 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
     """Identifiers by normalised sentence, and all rules.
 
     Long sentences are cut where a text's sentences are, so a rule has an
-    identifier for each part. A statement such as "Licensed under CC0" is a rule
+    identifier for each part, the same one wherever the part occurs. A statement such as "Licensed under CC0" is a rule
     of one sentence.
     """
     ids: dict[str, str] = {}
     parts: dict[str, list[str]] = {}
     for name, sentence in SENTENCES.items():
         cut = [normalised(x) for x in re.split(SENTENCE_END, " ".join(sentence.split()) + " ")]
-        parts[name] = [f"{name}-{i}" for i, x in enumerate(cut) if x]
-        ids.update(zip((x for x in cut if x), parts[name], strict=True))
+        parts[name] = [ids.setdefault(x, f"{name}-{i}") for i, x in enumerate(cut) if x]
     rules = [(licence, [p for name in names for p in parts[name]]) for licence, names in RULES]
     for licence, names in NAMES.items():
         ids.update({normalised(f"{start} {name}"): f"states-{licence}" for start in STATEMENTS for name in names})

@@ -22,6 +22,16 @@ CASES = {
     "\n".join(S[x] for x in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty")): ["BSD-2-Clause"],
     f"{S['bsd-grant']}\n1. {S['bsd-source']}\n2. {S['bsd-binary']}\n3. {S['bsd-names']}\n\n{S['bsd-warranty']}": ["BSD-3-Clause"],
     f"{S['gpl-freedom']} {S['gpl-warranty']} without even": ["GPL-3.0"],
+    """This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.""": ["GPL-2.0"],
+    """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General
+    Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+    any later version.""": ["LGPL-3.0"],
+    """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General
+    Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+    any later version.""": ["AGPL-3.0"],
 }
 
 
@@ -32,6 +42,10 @@ def test_cases(spark):
     assert [got[i] for i in range(len(CASES))] == list(CASES.values())
 
 
+def test_every_licence_has_a_sentence_of_its_own():
+    assert {licence for licence, _ in licence_rules.RULES} == set(licence_rules.NAMES)
+
+
 def test_every_rule_has_a_stem():
     ids, rules = licence_rules.known_sentences()
     with_stem = {i for sentence, i in ids.items() if any(stem in sentence for stem in licence_rules.STEMS)}
