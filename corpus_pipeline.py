@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of three lines and more that an earlier document has; drop what is left without text."""
+    """Cut passages of three lines or over 50 words that an earlier document has; drop what is left without text."""
     cut = line_windows.without_repetitions(docs)
     emptied = (F.col("n_removed_lines") > 0) & (F.trim("text") == "")
     kept = cut.where(~F.coalesce(emptied, F.lit(False)))

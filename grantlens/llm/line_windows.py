@@ -2,7 +2,8 @@
 
 Every three consecutive lines form a window, and windows overlap. A window that
 occurs anywhere earlier in the corpus is a repetition, and all lines it covers
-go. Single repeated lines, such as headings, stay. "Earlier" is the order of
+go. One or two lines of more than 50 words together are such a window too; other
+single repeated lines, such as headings, stay. "Earlier" is the order of
 doc_id and line. Each removed line is still there at some earlier place.
 """
 
@@ -16,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.words import lines_of, mixed, slices, with_columns
+from grantlens.llm.words import lines_of, mixed, slices, with_columns, words_of
 from grantlens.session import stored
 
 WINDOW = 3
+#: Shorter runs of lines count as windows if they have more words than this.
+LONG = 50
 
 
 def windows(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, text_key, first, last, again) for every window of three non-blank lines of ``docs``.
+    """(key, doc_id, text_key, first, last, again) for every window of non-blank lines of ``docs``.
 
     ``first`` and ``last`` are line numbers, ``text_key`` is a hash of the whole
     text, and ``again`` marks windows that occur earlier in the same text.
@@ -32,25 +35,33 @@ def windows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slices(b, "text") for b in batches):
             hashes, text, number = lines_of(batch.column("text"))
-            at = np.flatnonzero(text[: 1 - WINDOW] == text[WINDOW - 1 :])
-            keys = np.zeros(len(at), np.uint64)
-            for k in range(WINDOW):
-                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
-            order = np.lexsort((at, keys, text[at]))
-            again = np.zeros(len(at), bool)
-            same = (keys[order][1:] == keys[order][:-1]) & (text[at][order][1:] == text[at][order][:-1])
-            again[order[1:][same]] = True
-            rows = pa.array(text[at])
-            yield pa.record_batch(
-                {
-                    "key": keys.view(np.int64),
-                    "doc_id": batch.column("doc_id").take(rows),
-                    "text_key": batch.column("text_key").take(rows),
-                    "first": number[at].astype(np.int32),
-                    "last": number[at + WINDOW - 1].astype(np.int32),
-                    "again": again,
-                }
-            )
+            words = words_of(batch.column("text"))
+            breaks = np.concatenate(([0], np.cumsum(words.data == 0x0A)))
+            line = breaks[words.starts] + np.repeat(np.arange(len(words.counts)), words.counts)
+            n_words = np.concatenate(([0], np.cumsum(np.unique(line, return_counts=True)[1])))
+            for size in range(1, WINDOW + 1):
+                at = np.arange(max(0, len(text) - size + 1))
+                at = at[text[at] == text[at + size - 1]]
+                if size < WINDOW:
+                    at = at[n_words[at + size] - n_words[at] > LONG]
+                keys = np.full(len(at), size, np.uint64)
+                for k in range(size):
+                    keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
+                order = np.lexsort((at, keys, text[at]))
+                again = np.zeros(len(at), bool)
+                same = (keys[order][1:] == keys[order][:-1]) & (text[at][order][1:] == text[at][order][:-1])
+                again[order[1:][same]] = True
+                rows = pa.array(text[at])
+                yield pa.record_batch(
+                    {
+                        "key": keys.view(np.int64),
+                        "doc_id": batch.column("doc_id").take(rows),
+                        "text_key": batch.column("text_key").take(rows),
+                        "first": number[at].astype(np.int32),
+                        "last": number[at + size - 1].astype(np.int32),
+                        "again": again,
+                    }
+                )
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
@@ -73,8 +84,8 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines of repeated windows cut out of ``text``, and their number in ``n_removed_lines``.
 
     ``docs`` needs doc_id, the key, and text. Blank lines don't count for
-    windows and go with the window around them. Texts of fewer than three
-    non-blank lines, empty and NULL ones included, stay as they are. So do rows
+    windows and go with the window around them. Texts without
+    windows, empty and NULL ones included, stay as they are. So do rows
     without a doc_id, and the repeated windows of rows that share one.
     """
 

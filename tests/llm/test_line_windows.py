@@ -32,6 +32,13 @@ def test_random_documents(spark):
     assert {(r.source, r.spans) for r in got.collect()} == {("s", "clash")}
 
 
+def test_long_passages_in_one_or_two_lines(spark):
+    one, half, short = (" ".join(f"{start}{i}" for i in range(n)) for start, n in (("a", 51), ("b", 26), ("c", 50)))
+    rows = [(1, f"{one}\nx\n{half}\n{half} end\ny\n{short}"), (2, f"new\n{one}"), (3, f"{half}\n\n{half} end\nnew"), (4, short)]
+    got = line_windows.without_repetitions(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "new", 3: "new", 4: short}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert line_windows.without_repetitions(df).collect() == []
