@@ -25,6 +25,10 @@ BLOCK = 1 << 19
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: A-Z in lower case, other bytes as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 #: ASCII letters in lower case; ASCII signs and controls as blanks; other bytes as they are.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
@@ -77,12 +81,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - first
 
 
-def words_of(texts: pa.Array, plain: bool = False) -> Words:
-    """Split and hash the words of all texts; ``plain`` ignores case and ASCII punctuation."""
-    data, offsets = text_bytes(pc.utf8_lower(texts) if plain else texts)
-    if plain:
-        data = PLAIN[data]
-    solid = ~IS_SPACE[data]
+def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes, none across two texts, and their number in each text."""
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -92,7 +92,15 @@ def words_of(texts: pa.Array, plain: bool = False) -> Words:
     tails = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     closes[tails] |= solid[tails]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    counts = np.diff(np.searchsorted(starts, offsets))
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def words_of(texts: pa.Array, plain: bool = False) -> Words:
+    """Split and hash the words of all texts; ``plain`` ignores case and ASCII punctuation."""
+    data, offsets = text_bytes(pc.utf8_lower(texts) if plain else texts)
+    if plain:
+        data = PLAIN[data]
+    starts, ends, counts = runs(~IS_SPACE[data], offsets)
     return Words(_hashes(data, starts, ends), starts, ends, counts, data, offsets)
 
 
