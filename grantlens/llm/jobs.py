@@ -19,10 +19,12 @@ from grantlens.llm import (
     quality_grades,
     semantic_decontamination,
     simhash_anchors,
+    source_divergence,
     token_fertility,
     toxicity_neighbours,
+    warc_archives,
 )
-from grantlens.session import checkpoint_root
+from grantlens.session import checkpoint_root, fresh_folder
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -95,3 +97,24 @@ def run_licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extracted(read_table(spark, base_dir, "pages"))
+
+
+def run_warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All web pages written to WARC archives and read back: size and digest of each, and which page it repeats."""
+    pages = read_table(spark, base_dir, "pages")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    folder = fresh_folder(spark, "web-archives")
+    warc_archives.write_pages(pages, folder)
+    return warc_archives.records(spark, folder).select(
+        warc_archives.page_id(F.col("record_id"), kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc_archives.page_id(F.col("refers_to"), kind).alias("refers_to"),
+        "intact",
+    )
+
+
+def run_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.audited(read_table(spark, base_dir, "documents"))
