@@ -341,7 +341,8 @@ def rd_vs_output(
 
 def company_name_variants(tables: CleanTables) -> DataFrame:
     """Company names found under several ids once case is ignored, also where it changes the length (ß, SS)."""
-    named = tables.companies.select("company_id", "company_name", F.lower(F.upper("company_name")).alias("name_key"))
+    folded = F.lower(F.replace(F.upper("company_name"), F.lit("ẞ"), F.lit("SS")))  # the capital ß has no longer form
+    named = tables.companies.select("company_id", "company_name", folded.alias("name_key"))
     groups = named.groupBy("name_key").agg(
         F.count(F.lit(1)).alias("ids"), F.count_distinct("company_name").alias("spellings")
     ).where(F.col("ids") > 1)

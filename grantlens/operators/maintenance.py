@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.columns import key
 from grantlens.operators.clean import (
-    PATENT_COLUMNS,
     CleanTables,
     dated_in_window,
     patent_lines,
@@ -205,7 +204,3 @@ def upsert_last_wins(stored: DataFrame | None, candidates: DataFrame) -> DataFra
     if stored is not None:
         rows = stored.select(*UPSERT_COLUMNS).unionByName(rows)
     return first_by_key_desc(rows, ["patent_id"], ["release_ts", "line_no"]).select(*UPSERT_COLUMNS)
-
-
-def patents_columns(df: DataFrame) -> DataFrame:
-    return df.select(*PATENT_COLUMNS)

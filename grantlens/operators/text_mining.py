@@ -6,6 +6,7 @@ per document are shuffled or stored, never the terms of every document.
 
 from __future__ import annotations
 
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -108,13 +109,17 @@ def prior_art_search(tables: CleanTables, descriptions: Sequence[str], most: int
         idf = F.log(F.lit(1 + (n_docs - n + 0.5) / (n + 0.5)))
         return F.when(f > 0, idf * 2.2 * f / (f + 0.3 + 0.9 * F.col("length") / F.lit(mean))).otherwise(0.0)
 
+    def held(own: list[str]) -> Column:
+        """Whether any term occurs; a very common one may still score 0 after rounding."""
+        return reduce(Column.__or__, (F.col("counts")[terms.index(t)] > 0 for t in own), F.lit(False))
+
     scores = F.array(
         *(
-            F.struct(F.lit(no).alias("description_no"), F.round(sum(map(part, own), F.lit(0.0)), 6).alias("score"))
+            F.struct(F.lit(no).alias("description_no"), F.round(sum(map(part, own), F.lit(0.0)), 6).alias("score"), held(own).alias("hit"))
             for no, own in wanted.items()
         )
     )
-    hits = docs.select("patent_id", F.inline(scores)).where("score > 0")
+    hits = docs.select("patent_id", F.inline(scores)).where("hit")
     rank = F.row_number().over(Window.partitionBy("description_no").orderBy(F.desc("score"), "patent_id"))
     best = hits.withColumn("rank", rank).where(F.col("rank") <= most)
     # A few hits for each description.

@@ -104,6 +104,30 @@ def raw_to_clean_tables(
     return stored, report
 
 
+#: The bulk file whose lines each clean table is made of.
+SOURCE_FILES = {
+    "patents": "g_patent",
+    "inventors": "g_inventor_disambiguated",
+    "patent_inventors": "g_inventor_disambiguated",
+    "companies": "g_assignee_disambiguated",
+    "patent_companies": "g_assignee_disambiguated",
+    "g_abstract": "g_patent_abstract",
+}
+
+
+def tsv_files_to_clean_tables(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[CleanTables, DataFrame]:
+    """Build and write the clean tables from the tab-separated bulk files in ``base_dir``.
+
+    Rejected lines are kept under ``{out_dir}/rejected``. Returns the tables as written, and for each its
+    name, the lines read and rejected of the file that it comes from, and its rows.
+    """
+    raw, account = RawTables.read_tsv_accounted(spark, base_dir, os.path.join(out_dir, "rejected"))
+    tables, report = raw_to_clean_tables(raw, os.path.join(out_dir, "clean"))
+    sources = spark.createDataFrame(list(SOURCE_FILES.items()), "table_name string, file_name string")
+    rows = report.join(sources, "table_name").join(account, "file_name")
+    return tables, rows.select("table_name", "lines_read", "lines_rejected", "rows_out")
+
+
 def build_summaries(tables: CleanTables) -> dict[str, DataFrame]:
     return {
         "patent_yearly_summary": summaries.patent_yearly_summary(tables),

@@ -24,6 +24,7 @@ from grantlens.operators import (
     dashboard,
     documents,
     forecast,
+    full_text,
     graph,
     maintenance,
     reports,
@@ -311,6 +312,24 @@ def run_xml_key_info(spark: SparkSession, base_dir: str) -> DataFrame:
     return xml_records.xml_key_info(checked_xml(spark, base_dir))
 
 
+def run_patents_with_full_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean patents completed with description, national class and application date from the grant XML."""
+    checkpoint_root(spark)
+    raw = RawTables.read(spark, base_dir)
+    records = xml_records.split_records(read_table(spark, base_dir, "grant_xml"))
+    completed = full_text.patents_with_full_text(build_patents(raw.g_patent, raw.g_cpc_current), records)
+    return _written(spark, completed, "patents_with_full_text")
+
+
+def run_patent_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claims of every patent in the grant XML, and which claims each builds on."""
+    checkpoint_root(spark)
+    claims, left_out = full_text.patent_claims(xml_records.split_records(read_table(spark, base_dir, "grant_xml")))
+    for row in left_out.collect():  # one row for each of three reasons
+        logger.info("%d records left out: %s", row.records, row.reason)
+    return _written(spark, claims, "patent_claims")
+
+
 def run_xml_sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
     records = xml_records.split_records(read_table(spark, base_dir, "grant_xml"))
     return xml_records.xml_sample_records(records, os.path.join(fresh_folder(spark, "xml-sample"), "sample"))

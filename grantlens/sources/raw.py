@@ -12,12 +12,15 @@ from __future__ import annotations
 import logging
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from grantlens.session import stored
+
 S = T.StringType()
 logger = logging.getLogger(__name__)
 
@@ -113,6 +116,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+TSV_ACCOUNT = T.StructType(
+    [T.StructField("file_name", S), T.StructField("lines_read", T.LongType()), T.StructField("lines_rejected", T.LongType())]
+)
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as ``{base_dir}/{name}.parquet`` with its declared schema."""
@@ -124,60 +131,60 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def _tsv_header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path).limit(1).collect()
+def _tsv_header(spark: SparkSession, path: str) -> str:
+    """The first line of the first file."""
+    files = spark.read.text(path).inputFiles()
+    first = spark.read.text(min(files)).where("value != ''").limit(1).collect() if files else []
     if not first:
         raise ValueError(f"empty bulk file: {path}")
-    return [h.strip().strip('"').strip() for h in first[0][0].split("\t")]
-
+    return first[0][0]
 
-def rejected_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line) of the lines that ``scan_raw_tsv`` rejects: those with more fields than the header."""
-    width = len(_tsv_header(spark, path))
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    return lines.where(F.size(F.split("line", "\t", -1)) > width)
 
+def land_tsv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Copy the lines of a bulk file to Parquet, in one pass over the text, and return the copy.
 
-def scan_raw_tsv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read headered, tab-separated bulk files with quoting off and every field a string.
-
-    Quotes stay in values (``key``/``text`` remove them later). Short lines
-    are padded with NULLs; lines with more fields than the header are
-    left to ``rejected_tsv_lines``, since the CSV reader would silently truncate them. Each data
-    line gets ``line_no``, its 0-based position in (file path, offset) order,
-    which orders every "first line wins" rule downstream. The position is
-    computed from per-split line counts, so no task sees more than its split.
+    Every line that isn't empty gives a row, the header included: ``columns`` (default: all) hold its
+    fields as they are, or ``_rejected`` the whole line if it has more fields than the header. Short
+    lines are padded with NULLs. Lines end at LF, CR or CRLF, and quotes don't group. ``_file``, ``_start`` and ``_row`` order the lines.
     """
-    names = _tsv_header(spark, path)
+    header = _tsv_header(spark, path)
+    names = [h.strip().strip('"').strip() for h in header.split("\t")]
     wanted = columns or names
     missing = [c for c in wanted if c not in names]
     if missing:
         raise ValueError(f"columns {missing} not in header of {path}")
-
-    lines = spark.read.text(path).select(
-        "value",
+    fields = F.split("value", "\t", -1)
+    fits = F.size(fields) <= len(names)
+    lines = spark.read.text(path).where("value != ''").select(
+        *[F.when(fits, F.get(fields, F.lit(names.index(c)))).alias(c) for c in wanted],
+        F.when(~fits, F.col("value")).alias("_rejected"),
+        (F.col("value") == header).alias("_header"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    splits = lines.groupBy("_file", "_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0")
-    )
-    in_order = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(in_order), F.lit(0)))
-    pos = lines.join(splits, ["_file", "_start"]).withColumn(
-        "_pos", F.col("_offset") + F.col("_mid") - F.col("_mid0")
-    )
-    # The first line of each file is its header.
-    file_rank = F.dense_rank().over(Window.orderBy("_file"))
-    files = splits.select("_file").distinct().withColumn("_file_no", file_rank)
-    pos = pos.join(files, "_file").where(~((F.col("_start") == 0) & (F.col("_mid") == F.col("_mid0"))))
-    fields = F.split(F.col("value"), "\t", -1)
-    body = pos.withColumn("_fields", fields).where(F.size("_fields") <= len(names))
-    return body.select(
-        *[F.get(F.col("_fields"), names.index(c)).alias(c) for c in wanted],
-        (F.col("_pos") - F.col("_file_no")).cast("long").alias("line_no"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+    return stored(lines, "bulk-lines")
+
+
+def tsv_rows(landed: DataFrame) -> DataFrame:
+    """The lines of ``land_tsv`` without headers, with ``line_no``, the 0-based position behind the first header.
+
+    A delivery in several files may repeat the header in each. Positions follow the
+    order of file names and lines, and order every "first line wins" rule
+    downstream. They come from the line counts of byte ranges, so no task sees more than its range.
+    """
+    ranges = landed.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_row0"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.select("_file", "_start", "_row0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    at_top = F.col("_header") & (F.col("_start") == 0) & (F.col("_row") == F.col("_row0"))
+    numbered = landed.join(placed, ["_file", "_start"]).where(~at_top)
+    line_no = F.col("_before") + F.col("_row") - F.col("_row0") - 1
+    return numbered.select(*[c for c in landed.columns if not c.startswith("_")], "_rejected", "_file", line_no.alias("line_no"))
+
+
+def scan_raw_tsv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The usable lines of a headered, tab-separated bulk file: every field a string, quotes kept, and ``line_no``."""
+    return tsv_rows(land_tsv(spark, path, columns)).where("_rejected IS NULL").drop("_rejected", "_file")
 
 
 @dataclass
@@ -207,13 +214,19 @@ class RawTables:
 
     @classmethod
     def read_tsv(cls, spark: SparkSession, base_dir: str, rejects_dir: str) -> "RawTables":
+        """The tables of ``read_tsv_accounted``."""
+        return cls.read_tsv_accounted(spark, base_dir, rejects_dir)[0]
+
+    @classmethod
+    def read_tsv_accounted(cls, spark: SparkSession, base_dir: str, rejects_dir: str) -> tuple["RawTables", DataFrame]:
         """Read ``{base_dir}/{table}.tsv`` bulk files, and ``locations.parquet`` beside them.
 
-        Lines with more fields than their header are written to
-        ``{rejects_dir}/{table}`` and their number is logged. Only g_patent must be
-        there; another missing file gives a warning and an empty table.
+        Returns the tables and an account with a row for each file: (file_name, lines_read, lines_rejected),
+        headers and empty lines left out. Lines with more fields than their header are written to
+        ``{rejects_dir}/{table}`` with the file they come from. Only g_patent must be
+        there; another missing file gives a warning, an empty table and zeros.
         """
-        tables = {}
+        tables, accounts = {}, []
         for name in ("g_patent", *(f for f in cls.__dataclass_fields__ if f not in ("g_patent", "locations"))):
             path = os.path.join(base_dir, f"{name}.tsv")
             columns = [f.name for f in RAW_SCHEMAS[name] if f.name not in ("line_no", "release_ts")]
@@ -222,14 +235,16 @@ class RawTables:
                     raise FileNotFoundError(path)
                 logger.warning("%s is missing; going on without it", path)
                 tables[name] = spark.createDataFrame([], RAW_SCHEMAS[name])
+                accounts.append(spark.createDataFrame([(name, 0, 0)], TSV_ACCOUNT))
                 continue
-            rejects = os.path.join(rejects_dir, name)
-            rejected_tsv_lines(spark, path).write.parquet(rejects)
-            logger.info("%s: %d lines rejected", path, spark.read.parquet(rejects).count())
-            tables[name] = scan_raw_tsv(spark, path, columns)
+            rows = tsv_rows(land_tsv(spark, path, columns))
+            rejected = rows.where("_rejected IS NOT NULL").select(F.col("_file").alias("file"), F.col("_rejected").alias("line"))
+            rejected.write.parquet(os.path.join(rejects_dir, name))
+            tables[name] = rows.where("_rejected IS NULL").drop("_rejected", "_file")
+            accounts.append(rows.select(F.lit(name), F.count(F.lit(1)), F.count("_rejected")).toDF(*TSV_ACCOUNT.fieldNames()))
         if _exists(spark, os.path.join(base_dir, "locations.parquet")):
             tables["locations"] = read_table(spark, base_dir, "locations")
         else:
             logger.warning("locations.parquet is missing; inventors get no country")
             tables["locations"] = spark.createDataFrame([], RAW_SCHEMAS["locations"])
-        return cls(**tables)
+        return cls(**tables), reduce(DataFrame.unionByName, accounts)

@@ -7,16 +7,35 @@ by the jobs that build them.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A character that no text holds. It stands for NULL while a file is read, and disables an escape that would eat NUL characters.
+NO_CHARACTER = "\uffff"
+#: Quotes inside values are doubled; backslashes, line breaks and white space are data.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": NO_CHARACTER,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads headered CSV files whose quoted values may hold anything, line breaks included; one task for each file.
+
+    An empty field is NULL, and an empty string stands in quotes.
+    """
+    return spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=NO_CHARACTER, emptyValue="")
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write a bounded report as one headered CSV file (folder ``path``) and read it back."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
+    """Write a bounded report as one headered CSV file (folder ``path``) and read it back unchanged."""
+    df.coalesce(1).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+    return csv_reader(df.sparkSession).schema(df.schema).csv(path)
 
 
 def export_json_array(df: DataFrame, path: str) -> None:
@@ -50,7 +69,3 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     df.write.mode("append").jdbc(url, table, properties=props)
-
-
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, name)

@@ -80,6 +80,13 @@ def _stored_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataF
     return spark.read.parquet(path).where(F.col("bucket").isin(touched))
 
 
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table; empty if no batch had a row for it yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("bucket")
+
+
 class PatentReleaseStream:
     """Merge streamed grant release lines into a patents table, newest release winning."""
 
@@ -134,14 +141,13 @@ class PatentReleaseStream:
         query.awaitTermination()
 
     def patents(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.patents_path).select("patent_id", "title", "filing_date", "release_ts")
+        return _table(spark, self.patents_path, "patent_id string, title string, filing_date date, release_ts timestamp")
 
     def monthly_volume(self, spark: SparkSession) -> DataFrame:
         return (
-            spark.read.parquet(self.months_path)
+            _table(spark, self.months_path, "month date, count bigint")
             .groupBy("month")
             .agg(F.sum("count").cast("long").alias("count"))
-            .select(F.col("month").cast("date"), "count")
         )
 
     def rejects(self, spark: SparkSession) -> DataFrame:
@@ -204,7 +210,7 @@ class GrantXmlStream:
         self.start(spark, source_path, max_files_per_trigger).awaitTermination()
 
     def bibliography(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table_path).select(*xml_records.BIBLIOGRAPHY_COLUMNS)
+        return _table(spark, self.table_path, ", ".join(f"{c} string" for c in xml_records.BIBLIOGRAPHY_COLUMNS))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.quarantine_path)

@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, duck_rows
 
 
 def _job(name):
-    return getattr(jobs, f"run_{name}_table", None) or getattr(jobs, f"run_{name}")
+    return getattr(jobs, f"run_{name}")
 
 
 SETS = ["sf0.01", "odd"]

@@ -1,10 +1,12 @@
 """Raw TSV scanning and grant XML records."""
 
 import os
+import random
 
 from grantlens.operators.clean import CleanTables
 from grantlens.sources import sinks, xml_records
-from grantlens.sources.raw import RawTables, scan_raw_tsv
+from grantlens.sources.raw import RawTables, land_tsv, scan_raw_tsv, tsv_rows
+from grantlens.sources.staged_csv import load_staged_csv
 
 
 def test_scan_raw_tsv(spark, tmp_folder):
@@ -125,3 +127,56 @@ def test_tsv_files_to_clean_tables(spark, tmp_folder, caplog):
     assert "g_assignee_disambiguated.tsv is missing" in caplog.text
     rejected = spark.read.parquet(os.path.join(rejects, "g_patent")).collect()
     assert [r.line.split("\t")[0] for r in rejected] == ["4"]
+
+
+def test_line_ends_and_parts_of_tsv_files(spark, tmp_folder):
+    """Made-up lines ending at LF, CR or CRLF, in a delivery of two files that both have the header."""
+    folder = os.path.join(tmp_folder, "g_patent.tsv")
+    os.mkdir(folder)
+    parts = {"b": '"patent_id"\t"patent_title"\n4\tx\ty\n\n5\t"a\n', "a": '"patent_id"\t"patent_title"\r1\tA\r\n2\r\r\n3\tC\t\r'}
+    for name, text in parts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    landed = tsv_rows(land_tsv(spark, folder))
+    rows = sorted(landed.collect(), key=lambda r: r.line_no)
+    assert [r._rejected or (r.patent_id, r.patent_title) for r in rows] == [("1", "A"), ("2", None), "3\tC\t", "4\tx\ty", ("5", '"a')]
+    assert [r.patent_id for r in scan_raw_tsv(spark, folder, ["patent_id"]).orderBy("line_no").collect()] == ["1", "2", "5"]
+
+
+def nasty_strings(n):
+    rng = random.Random(4)
+    signs = ['"', "\\", ",", "\n", "\r", "\r\n", "a", " ", "\t", "#", "é", " ", "\x00", "﻿", "\\N", "''"]
+    return ["".join(rng.choices(signs, k=rng.randrange(7))) for _ in range(n)] + [None, "", "NULL"]
+
+
+def test_csv_reports_keep_any_string(spark, tmp_folder):
+    rows = [(i, a, b, i / 7) for i, (a, b) in enumerate(zip(nasty_strings(400), reversed(nasty_strings(400)), strict=True))]
+    df = spark.createDataFrame(rows, "i int, a string, b string, d double")
+    assert sorted(map(tuple, sinks.export_csv(df, os.path.join(tmp_folder, "report")).collect())) == rows
+
+
+def test_staged_csv(spark, tmp_folder):
+    """Made-up records with any characters, repeated ids, and records of too many or too few fields."""
+
+    def quoted(v):
+        return "" if v is None else '"' + v.replace('"', '""') + '"'
+
+    texts = nasty_strings(120)
+    patents = [(t, texts[-i], ["2019-02-28", "2019-02-30", " 2019-02-28", None][i % 4]) for i, t in enumerate(texts)]
+    abstracts = [(t, texts[i // 2]) for i, t in enumerate(texts)]
+    for name, header, rows in (("patents", "patent_id,title,filing_date", patents), ("abstracts", "patent_id,abstract_text", abstracts)):
+        lines = [",".join(map(quoted, r)) for r in rows]
+        lines[5:5] = [lines[5] + ',"x"', lines[6] + ",", '"only one field"']
+        with open(os.path.join(tmp_folder, name), "w", newline="") as f:
+            f.write("\n".join([header, *lines]) + "\n")
+    expected = {}
+    for t, title, day in patents:
+        if t:
+            abstract = next((a for i, a in abstracts if i == t), None)
+            expected.setdefault(t, (t, title or None, "2019-02-28" if day == "2019-02-28" else None, abstract or None))
+    rejects = os.path.join(tmp_folder, "rejects")
+    got = load_staged_csv(spark, *(os.path.join(tmp_folder, n) for n in ("patents", "abstracts")), rejects).collect()
+    assert {r.patent_id: (*r[:2], r[2] and str(r[2]), r[3]) for r in got} == expected and len(got) == len(expected)
+    for name in ("patents", "abstracts"):
+        broken = spark.read.parquet(os.path.join(rejects, name)).collect()
+        assert len(broken) == 3 and all(r.file.endswith(name) for r in broken)

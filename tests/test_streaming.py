@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 from grantlens.operators import maintenance
 from grantlens.operators.summaries import monthly_counts
 from grantlens.sources import xml_records
-from grantlens.sources.raw import read_table
+from grantlens.sources.raw import RAW_SCHEMAS, read_table
 from grantlens.streaming.ingest import GrantXmlStream, PatentReleaseStream
 from tests.helpers import assert_same_rows
 
@@ -62,3 +62,20 @@ def test_xml_stream_keeps_first_copy(spark, data_dir, tmp_folder):
     expected = first.select("doc_number", *[F.col(f"b.{c}") for c in xml_records.BIBLIOGRAPHY_COLUMNS[1:]])
     assert_same_rows(job.bibliography(spark).collect(), expected.collect())
     assert job.quarantine(spark).count() == xml_records.split_records(xml).count() - bib.count()
+
+
+def test_streams_without_usable_rows(spark, tmp_folder):
+    """Made-up deliveries that hold only a bad date and a record that is cut off."""
+    releases = PatentReleaseStream(os.path.join(tmp_folder, "releases"))
+    schema = RAW_SCHEMAS["g_patent"]
+    row = {f.name: None for f in schema} | {"patent_id": "1", "patent_date": "0000-00-00", "line_no": 0}
+    spark.createDataFrame([row], schema).write.parquet(os.path.join(tmp_folder, "lines"))
+    releases.run_available(spark, os.path.join(tmp_folder, "lines"))
+    assert releases.patents(spark).collect() == releases.monthly_volume(spark).collect() == []
+    assert releases.rejects(spark).first().bad_dates == 1
+    xml = GrantXmlStream(os.path.join(tmp_folder, "xml"))
+    chunks = spark.createDataFrame([(1, "f", "<us-patent-grant><cut")], RAW_SCHEMAS["grant_xml"])
+    chunks.write.parquet(os.path.join(tmp_folder, "chunks"))
+    xml.run_available(spark, os.path.join(tmp_folder, "chunks"))
+    assert xml.bibliography(spark).collect() == []
+    assert xml.bibliography(spark).columns == xml_records.BIBLIOGRAPHY_COLUMNS
