@@ -54,9 +54,16 @@ NOT_CONTENT_NAMES = set(
 )
 #: Words that may stand beside those in one name, as in "site-footer"; with others, as in "no-sidebar", it means something else.
 PLACE_NAMES = set(
-    "site page main post entry article global primary secondary top bottom left right inner outer "
+    "site page main post posts article articles button buttons entry article global primary secondary top bottom left right inner outer "
     "container wrapper wrap box block section area list item items bar links content widget widgets".split()
 )
+#: Words that say so wherever they begin or end a name, as in "reader-comments" or "ad-slot", unless a word before them is
+#: in STATES, which describe the page, as in "has-comments".
+CLEAR_NAMES = set(
+    "ad ads advert adverts advertisement advertising adsense sponsored comment comments commentlist disqus "
+    "cookie cookies gdpr notice notices".split()
+)
+STATES = set("no not non has have with without show hide".split())
 #: What an opening tag closes when it is still open: the tags, and the elements beyond which it does not look.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -76,8 +83,12 @@ HEADINGS = {(f"h{i}",) for i in range(1, 7)}
 def _named_otherwise(attributes: str, inside_article: bool) -> bool:
     """Whether a class, id or role says that an element is not content."""
     for m in ATTRIBUTE.finditer(attributes):
-        for name in (m[1] or m[2] or m[3] or "").lower().split():
-            words = set(re.findall(r"[a-z]+", name))
+        names = re.sub("(?<=[a-z])(?=[A-Z])", "-", m[1] or m[2] or m[3] or "")  # readerComments
+        for name in names.lower().split():
+            parts = re.findall(r"[a-z]+", name)
+            if not STATES.intersection(parts) and CLEAR_NAMES.intersection(parts[:1] + parts[-1:]):
+                return True
+            words = set(parts)
             telling = words & NOT_CONTENT_NAMES
             if telling and words <= NOT_CONTENT_NAMES | PLACE_NAMES and not (inside_article and telling == {"header"}):
                 return True
@@ -218,7 +229,11 @@ def main_text(page: str | None) -> str:
 
 
 def extracted(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html)."""
+    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
+
+    NULL and empty html, and pages without text, give an empty text. Repeated
+    rows are each returned, and other columns don't matter.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from grantlens.llm import page_text, semantic_decontamination, token_fertility, toxicity_neighbours
@@ -152,3 +153,24 @@ def test_page_text_in_elements_with_telling_names():
     assert page_text.main_text(f"<article><div class='social-sciences'><p>{text}</p></div></article>") == text
     for name in ("site-footer", "ad", "x comments", "cookie-banner", "sidebar-2"):
         assert page_text.main_text(f"<article><p>{text}</p><div class='{name}'><p>{text}</p></div></article>") == text
+
+
+OTHER_NAMES = (
+    "reader-comments comment-body comment-thread user-comments disqus_thread ad-slot ad-unit cookie-policy privacy-notice "
+    "related-posts share-buttons readerComments"
+).split()
+
+
+@pytest.mark.parametrize("name", OTHER_NAMES)
+def test_page_text_without_comments_adverts_and_notices(name):
+    other = f'<div class="{name}"><p>Someone else says this, and that, at some length.</p></div>'
+    text = "<p>The article says, in a long sentence, what it is about.</p><p>It goes on, and ends.</p>"
+    expected = "The article says, in a long sentence, what it is about. It goes on, and ends."
+    assert page_text.main_text(f"<article>{text}{other}</article>") == expected
+    assert page_text.main_text(f"<body>{other}<article>{text}</article>{other}</body>") == expected
+    assert page_text.main_text(f"<body><div>{text}{text}</div>{other}</body>") == f"{expected} {expected}"
+
+
+@pytest.mark.parametrize("name", ["no-sidebar", "social-sciences", "has-comments", "without-ads", "notification-theory", "header-free"])
+def test_page_text_in_elements_whose_names_say_little(name):
+    assert page_text.main_text(f'<article><div class="{name}"><p>One, two.</p></div><p>Three, four.</p></article>') == "One, two. Three, four."
