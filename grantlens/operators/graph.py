@@ -120,7 +120,7 @@ def coinventor_components(tables: CleanTables) -> DataFrame:
     Each patent contributes a star from its smallest inventor id to the
     others, which links the same groups as all pairs with linear edges.
     """
-    links = tables.patent_inventors
+    links = stored(tables.patent_inventors, "inventor-links")
     hub = links.groupBy("patent_id").agg(F.min("inventor_id").alias("b"))
     star = links.join(hub, "patent_id").select(F.col("inventor_id").alias("a"), "b")
     nodes = links.select(F.col("inventor_id").alias("node")).distinct()
