@@ -27,7 +27,7 @@ from grantlens.llm.words import LOWER, runs, slices, text_bytes
 from grantlens.session import stored
 
 #: Text sorted at once.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 #: Shares are counted in parts of this.
 SCALE = 1_000_000_000
 #: Terms times sources in one step of the comparison.
