@@ -60,6 +60,26 @@ def test_split_and_parse_records(spark):
     assert key[0].patent_key == "US01 (B2) - 20190211" and key[0].inventors == "N/A" and key[0].filing_date == "N/A"
 
 
+def test_key_info_of_odd_records(spark):
+    """Made-up records: text marked up or escaped, names without parts, and elements that are empty or missing."""
+    bibliography = "<us-patent-grant><us-bibliographic-data-grant>{}</us-bibliographic-data-grant></us-patent-grant>"
+    people = (
+        "<invention-title>A &amp;<![CDATA[<b>]]><!-- no --> &#233; <i>x</i> y</invention-title><inventors><inventor><name>"
+        "<first-name> Ann</first-name><last-name>Lee</last-name></name></inventor><inventor/><inventor><name/></inventor></inventors>"
+        "<assignees><assignee><name>Acme &lt;1&gt;</name></assignee><assignee><name/></assignee></assignees>"
+    )
+    filed = "<application-reference><document-id><doc-number>9</doc-number><date>2001</date></document-id></application-reference>"
+    records = [bibliography.format(people), bibliography.format("<invention-title/>" + filed), "<us-patent-grant/>", "<us-patent-grant>&no;</us-patent-grant>"]
+    df = spark.createDataFrame([(1, "f", "".join(records))], "chunk_id long, file_name string, content string")
+    got = xml_records.xml_key_info(xml_records.checked_records(df))
+    assert [tuple(r[2:]) for r in got.orderBy("doc_index").collect()] == [
+        (None, "A &<b> é ", "N/A", "Ann Lee, ", "Acme <1>, "),
+        ("9 () - 2001", "", "2001", "N/A", "N/A"),
+        (None, "N/A", "N/A", "N/A", "N/A"),
+    ]
+    assert "Python" not in got._jdf.queryExecution().toString() and "Arrow" not in got._jdf.queryExecution().toString()
+
+
 def test_sample_file_has_one_root(spark, tmp_folder):
     content = HEAD + GOOD.format(n=1) + "\n" + HEAD + GOOD.format(n=2)
     df = spark.createDataFrame([(1, "f.xml", content)], "chunk_id long, file_name string, content string")
