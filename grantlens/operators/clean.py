@@ -118,13 +118,9 @@ def inventor_lines(g_inventor: DataFrame, patents: DataFrame) -> DataFrame:
     return of_patents(lines, patents)
 
 
-def build_inventors(
-    g_inventor: DataFrame, patents: DataFrame, locations: DataFrame | None = None
-) -> DataFrame:
-    """One inventor per id from its first line; country looked up through locations."""
-    first = first_by_key(
-        inventor_lines(g_inventor, patents), ["inventor_id"], columns=["full_name", "location_id"]
-    )
+def inventors_from_lines(lines: DataFrame, locations: DataFrame | None = None) -> DataFrame:
+    """One inventor per id from the first of ``inventor_lines``; country looked up through locations."""
+    first = first_by_key(lines, ["inventor_id"], columns=["full_name", "location_id"])
     name = F.when(F.col("full_name") == "", F.lit("Unknown Inventor")).otherwise(F.col("full_name"))
     if locations is None:
         return first.select("inventor_id", name.alias("full_name"), F.lit("Unknown").alias("country"))
@@ -149,9 +145,9 @@ def assignee_lines(g_assignee: DataFrame, patents: DataFrame) -> DataFrame:
     return of_patents(lines, patents)
 
 
-def build_companies(g_assignee: DataFrame, patents: DataFrame) -> DataFrame:
-    """One company per id from its first line, legal-form words removed from the name."""
-    first = first_by_key(assignee_lines(g_assignee, patents), ["company_id"], columns=["raw_name"])
+def companies_from_lines(lines: DataFrame) -> DataFrame:
+    """One company per id from the first of ``assignee_lines``, legal-form words removed from the name."""
+    first = first_by_key(lines, ["company_id"], columns=["raw_name"])
     return first.select("company_id", clean_company_name("raw_name").alias("company_name"))
 
 
@@ -164,12 +160,9 @@ def build_company_countries(g_assignee: DataFrame, patents: DataFrame, locations
     )
 
 
-def build_patent_inventors(g_inventor: DataFrame, patents: DataFrame) -> DataFrame:
-    return inventor_lines(g_inventor, patents).select("patent_id", "inventor_id").distinct()
-
-
-def build_patent_companies(g_assignee: DataFrame, patents: DataFrame) -> DataFrame:
-    return assignee_lines(g_assignee, patents).select("patent_id", "company_id").distinct()
+def links_from_lines(lines: DataFrame, id_column: str) -> DataFrame:
+    """The distinct links of patents with the inventors or companies in their lines."""
+    return lines.select("patent_id", id_column).distinct()
 
 
 def abstract_lines(g_abstract: DataFrame, patents: DataFrame) -> DataFrame:
@@ -241,12 +234,18 @@ class CleanTables:
     @classmethod
     def from_patents(cls, raw: RawTables, patents: DataFrame) -> "CleanTables":
         """The dependent tables of a given patents table (lines of those patents only)."""
+        inventors = inventor_lines(raw.g_inventor_disambiguated, patents)
+        return cls.from_lines(raw, patents, inventors, assignee_lines(raw.g_assignee_disambiguated, patents))
+
+    @classmethod
+    def from_lines(cls, raw: RawTables, patents: DataFrame, inventors: DataFrame, assignees: DataFrame) -> "CleanTables":
+        """The same, from the lines of inventors and assignees that belong to the patents."""
         return cls(
             patents=patents,
-            inventors=build_inventors(raw.g_inventor_disambiguated, patents, raw.locations),
-            companies=build_companies(raw.g_assignee_disambiguated, patents),
-            patent_inventors=build_patent_inventors(raw.g_inventor_disambiguated, patents),
-            patent_companies=build_patent_companies(raw.g_assignee_disambiguated, patents),
+            inventors=inventors_from_lines(inventors, raw.locations),
+            companies=companies_from_lines(assignees),
+            patent_inventors=links_from_lines(inventors, "inventor_id"),
+            patent_companies=links_from_lines(assignees, "company_id"),
             g_abstract=build_abstracts(raw.g_patent_abstract, patents),
             applications=(
                 build_applications(raw.g_application, patents)

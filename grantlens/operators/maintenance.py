@@ -22,6 +22,7 @@ from grantlens.operators.clean import (
     DEFAULT_YEARS,
 )
 from grantlens.operators.dedup import dedup_counts, first_by_key_desc
+from grantlens.session import stored
 from grantlens.sources.raw import RawTables
 
 # Declared maximum lengths (characters) of the clean tables' columns.
@@ -165,17 +166,22 @@ class AppendReport:
 def append_new_keys(target_path: str, batch: DataFrame, keys: Sequence[str] = ("patent_id",)) -> AppendReport:
     """Append batch rows whose key is not yet stored at ``target_path``; stored rows win.
 
-    Appending the same batch again inserts nothing.
+    Appending the same batch again inserts nothing. Of the stored table only the keys are read, and
+    only of row groups that overlap the batch's range of keys; new rows are stored in order, which keeps
+    the ranges narrow. Keys reach the comparison with the batch only if the batch has them, so
+    a small batch is sent to the stored keys, and these aren't shuffled.
     """
-    spark = batch.sparkSession
-    stored = spark.read.parquet(target_path)
     keys = list(keys)
-    fresh = batch.join(stored.select(*keys), keys, "left_anti").select(*stored.columns).checkpoint()
+    table = batch.sparkSession.read.parquet(target_path)
+    rows = stored(batch.select(*table.columns), "append-batch")
+    first, last = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    near = table.select(*keys).where(F.col(keys[0]).between(first, last))
+    known = stored(near.join(rows.select(*keys), keys, "left_semi").distinct(), "known-keys")
+    fresh = stored(rows.join(known, keys, "left_anti").sort(*keys), "new-rows")
     inserted = fresh.count()
-    skipped = batch.join(stored.select(*keys), keys, "left_semi").count()
     if inserted:
         fresh.write.mode("append").parquet(target_path)
-    return AppendReport(inserted=inserted, skipped=skipped)
+    return AppendReport(inserted=inserted, skipped=rows.count() - inserted)
 
 
 UPSERT_COLUMNS = ["patent_id", "title", "filing_date", "release_ts", "line_no"]

@@ -33,6 +33,7 @@ from grantlens.operators.clean import (
     inventor_lines,
     patent_lines,
 )
+from grantlens.session import stored
 from grantlens.sources.raw import RawTables
 from grantlens.sources.sinks import export_csv, export_json_array, export_json_records
 
@@ -80,28 +81,29 @@ def raw_to_clean_tables(
     patents_path = os.path.join(out_dir, "patents")
     build_patents(raw.g_patent, raw.g_cpc_current, years).write.mode("overwrite").parquet(patents_path)
     patents = spark.read.parquet(patents_path)
-    built = CleanTables.from_patents(raw, patents)
+    # Two tables and the report come from these lines; stored, they take one scan of each raw table.
+    inv = stored(inventor_lines(raw.g_inventor_disambiguated, patents), "inventor-lines")
+    asg = stored(assignee_lines(raw.g_assignee_disambiguated, patents), "assignee-lines")
+    built = CleanTables.from_lines(raw, patents, inv, asg)
     for name, df in built.tables().items():
         if name != "patents":
             df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    stored = CleanTables.read(spark, out_dir)
+    written = CleanTables.read(spark, out_dir)
     dated = dated_in_window(patent_lines(raw.g_patent), *years)
     empty = dated.where(F.col("patent_id").isNull() | (F.col("patent_id") == ""))
-    inv = inventor_lines(raw.g_inventor_disambiguated, stored.patents)
-    asg = assignee_lines(raw.g_assignee_disambiguated, stored.patents)
-    abstracts = abstract_lines(raw.g_patent_abstract, stored.patents)
+    abstracts = abstract_lines(raw.g_patent_abstract, patents)
     report = reduce(
         DataFrame.unionByName,
         [
-            _count_rows("patents", dated, stored.patents, empty),
-            _count_rows("inventors", inv, stored.inventors, None),
-            _count_rows("companies", asg, stored.companies, None),
-            _count_rows("patent_inventors", inv, stored.patent_inventors, None),
-            _count_rows("patent_companies", asg, stored.patent_companies, None),
-            _count_rows("g_abstract", abstracts, stored.g_abstract, None),
+            _count_rows("patents", dated, written.patents, empty),
+            _count_rows("inventors", inv, written.inventors, None),
+            _count_rows("companies", asg, written.companies, None),
+            _count_rows("patent_inventors", inv, written.patent_inventors, None),
+            _count_rows("patent_companies", asg, written.patent_companies, None),
+            _count_rows("g_abstract", abstracts, written.g_abstract, None),
         ],
     )
-    return stored, report
+    return written, report
 
 
 #: The bulk file whose lines each clean table is made of.
@@ -166,11 +168,11 @@ def read_summary(spark: SparkSession, path: str, name: str) -> DataFrame:
 def refresh_summaries(tables: CleanTables, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the three summary tables under ``out_dir``; report rows and count totals."""
     spark = tables.patents.sparkSession
-    stored = {}
+    kept = {}
     for name, df in build_summaries(tables).items():
         path = os.path.join(out_dir, name)
         write_summary(df, path, name)
-        stored[name] = read_summary(spark, path, name)
+        kept[name] = read_summary(spark, path, name)
     report = reduce(
         DataFrame.unionByName,
         [
@@ -178,10 +180,10 @@ def refresh_summaries(tables: CleanTables, out_dir: str) -> tuple[dict[str, Data
                 F.count(F.lit(1)).cast("long").alias("rows"),
                 F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total"),
             ).select(F.lit(name).alias("table_name"), "rows", "total")
-            for name, df in stored.items()
+            for name, df in kept.items()
         ],
     )
-    return stored, report
+    return kept, report
 
 
 @dataclass
@@ -248,8 +250,8 @@ def full_refresh_run(raw: RawTables, out_dir: str) -> DataFrame:
         return int(report.agg(F.sum("rows_out")).first()[0] or 0)
 
     def summary_stage() -> int:
-        stored, report = refresh_summaries(state["tables"], summary_dir)
-        state["summaries"] = stored
+        kept, report = refresh_summaries(state["tables"], summary_dir)
+        state["summaries"] = kept
         return int(report.agg(F.sum("rows")).first()[0] or 0)
 
     def report_stage() -> int:

@@ -19,31 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.operators import summaries
-from grantlens.operators.clean import (
-    CleanTables,
-    build_abstracts,
-    build_companies,
-    build_inventors,
-    build_patent_companies,
-    build_patent_inventors,
-    build_patents,
-)
+from grantlens.operators.clean import CleanTables, build_patents
 from grantlens.operators.maintenance import append_new_keys
 from grantlens.plans.batch import read_summary, write_summary
 from grantlens.sources.raw import RawTables
 
 
-def _tables_for(raw: RawTables, patents: DataFrame) -> CleanTables:
-    return CleanTables(
-        patents=patents,
-        inventors=build_inventors(raw.g_inventor_disambiguated, patents, raw.locations),
-        companies=build_companies(raw.g_assignee_disambiguated, patents),
-        patent_inventors=build_patent_inventors(raw.g_inventor_disambiguated, patents),
-        patent_companies=build_patent_companies(raw.g_assignee_disambiguated, patents),
-        g_abstract=build_abstracts(raw.g_patent_abstract, patents),
-    )
-
-
 def _replace_periods(df: DataFrame, path: str, name: str) -> None:
     """Overwrite only the period partitions present in ``df``."""
     (
@@ -65,7 +46,7 @@ def incremental_summary_refresh(raw: RawTables, out_dir: str, cutoff: str = "202
     monthly_path = os.path.join(out_dir, "monthly_volume_summary")
 
     build_patents(before, raw.g_cpc_current).write.mode("overwrite").parquet(patents_path)
-    old = _tables_for(raw, spark.read.parquet(patents_path))
+    old = CleanTables.from_patents(raw, spark.read.parquet(patents_path))
     write_summary(summaries.patent_yearly_summary(old), yearly_path, "patent_yearly_summary")
     write_summary(summaries.monthly_volume_summary(old), monthly_path, "monthly_volume_summary")
     old_inventors = old.inventors.checkpoint()
@@ -74,7 +55,7 @@ def incremental_summary_refresh(raw: RawTables, out_dir: str, cutoff: str = "202
     batch = build_patents(after, raw.g_cpc_current)
     inserted = batch.join(stored_ids, "patent_id", "left_anti").checkpoint()
     append_new_keys(patents_path, batch)
-    new = _tables_for(raw, spark.read.parquet(patents_path))
+    new = CleanTables.from_patents(raw, spark.read.parquet(patents_path))
 
     changed = (
         new.inventors.select("inventor_id", "country")

@@ -1,11 +1,12 @@
 """Audits, appends, upserts, deletes and the batch stages."""
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from grantlens.operators import maintenance
-from grantlens.operators.clean import build_patents
+from grantlens.operators.clean import PATENT_COLUMNS, CleanTables, build_patents
 from grantlens.operators.dedup import dedup_counts, first_by_key
 from grantlens.plans import batch, incremental, jobs
 from grantlens.sources.raw import RawTables
@@ -31,6 +32,41 @@ def test_append_keeps_stored_and_is_idempotent(spark, tmp_folder):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("1", "old"), ("2", "two")]
 
 
+def test_append_with_missing_keys_and_several_columns(spark, tmp_folder):
+    path = os.path.join(tmp_folder, "t")
+    spark.createDataFrame([(1, "a", "old"), (1, "b", "old"), (9, "a", "old")], "x int, y string, v string").write.parquet(path)
+    rows = spark.createDataFrame([("new", "a", 1), ("new", "c", 1), ("new", "a", 5), ("new", None, None)], "v string, y string, x int")
+    report = maintenance.append_new_keys(path, rows, ["x", "y"])
+    assert (report.inserted, report.skipped) == (3, 1)
+    assert sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=str) == sorted(
+        [(1, "a", "old"), (1, "b", "old"), (9, "a", "old"), (1, "c", "new"), (5, "a", "new"), (None, None, "new")], key=str
+    )
+    assert maintenance.append_new_keys(path, rows.limit(0), ["x", "y"]).inserted == 0
+
+
+def test_integrity_audit_counts_every_rule(spark):
+    """Made-up tables that break every rule at least once."""
+    day, long = date(2020, 1, 7), "x" * 100_000
+
+    def table(ddl, *rows):
+        return spark.createDataFrame(list(rows), ddl)
+
+    patents = ", ".join(f"{c} {'date' if c.endswith('_date') else 'string'}" for c in PATENT_COLUMNS)
+    tables = CleanTables(
+        patents=table(patents, *[(i, t, None, day, day, None, None, "G") for i, t in (("1", "t"), ("1", "t"), ("2", None), (None, "t"), (long, "t"))]),
+        inventors=table("inventor_id string, full_name string, country string", ("a", "A", "US"), ("a", "A", "US"), ("b", None, "US"), ("c", "C", long)),
+        companies=table("company_id string, company_name string", ("x", "X"), ("x", "Y"), ("y", None), (long, "Z")),
+        patent_inventors=table("patent_id string, inventor_id string", ("1", "a"), ("1", "a"), ("3", "a"), ("1", "z"), (long, "a")),
+        patent_companies=table("patent_id string, company_id string", ("1", "x"), ("1", "x"), ("1", "z"), ("9", "z"), ("1", long)),
+        g_abstract=table("patent_id string, abstract_text string", ("1", "t"), ("1", "u"), ("9", None), (long, "t")),
+    )
+    got = {(r.table_name, r.rule): r.violations for r in maintenance.integrity_audit(tables).collect()}
+    names = ("patents", "inventors", "companies", "patent_inventors", "patent_companies", "g_abstract")
+    expected = {(name, "primary_key"): n for name, n in zip(names, (2, 1, 1, 1, 1, 1), strict=True)}
+    expected |= {(name, "length"): 1 for name in names} | {(name, "not_null"): 1 for name in names[:3]}
+    assert got == expected | {("patent_inventors", "foreign_key"): 2, ("patent_companies", "foreign_key"): 2, ("g_abstract", "foreign_key"): 1}
+
+
 def test_append_equals_clean_patents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     assert_same_rows(jobs.run_append_new_keys(spark, base).collect(), jobs.run_clean_patents(spark, base).collect())
