@@ -1,5 +1,7 @@
 """Licence sentences and ordered rules on small texts."""
 
+import textwrap
+
 from grantlens.llm import licence_rules
 
 S = {name: " ".join(text.split()) for name, text in licence_rules.SENTENCES.items()}
@@ -33,6 +35,30 @@ CASES = {
     Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
     any later version.""": ["AGPL-3.0"],
 }
+CASES |= {
+    "This project is licensed under the MIT License - see the file LICENSE.": ["MIT"],
+    "License: MIT": ["MIT"],
+    "// SPDX-License-Identifier: GPL-3.0-or-later\ncode": ["GPL-3.0"],
+    "# SPDX-License-Identifier: MIT": ["MIT"],
+    "It is distributed under the terms of the GNU Lesser General Public License,\n * version 2.1, and so on.": ["LGPL-2.1"],
+    "The license: mitigation is needed. Released under isced terms.": [],
+    S["isc-grant"]: ["ISC"],
+    f"x\n\n{S['unlicense-release']}\n\ny": ["Unlicense"],
+    S["boost-grant"]: ["BSL-1.0"],
+    f"Copyright. {S['zlib-warranty']} In no event": ["Zlib"],
+    f"{S['epl-notice']}\n": ["EPL-2.0"],
+    "word " * 300_000 + "\nReleased under CC0.": ["CC0-1.0"],
+}
+NOTICES = {
+    "MIT": f"Copyright 2020 A.\n\n{S['mit-grant']}\n\n{S['mit-notice']}\n\n{S['mit-warranty']}",
+    "GPL-2.0": S["gpl-freedom"].replace("version 3", "version 2"),
+    "Apache-2.0": f"{S['apache-grant']}\n{S['apache-compliance']}\nYou may obtain a copy",
+    "BSD-2-Clause": f"{S['bsd-grant']}\n* {S['bsd-source']}\n* {S['bsd-binary']}\n\n{S['bsd-warranty']}",
+}
+for licence, notice in NOTICES.items():
+    lines = [line for part in notice.split("\n") for line in textwrap.wrap(part, 60) or [""]]
+    for start, mark, end in (("", "", ""), ("", "# ", ""), ("", "// ", ""), ("", "-- ", ""), ("/*\n", " * ", "\n */"), ("/** ", "", " */")):
+        CASES[f"{start}{chr(10).join((mark + line).rstrip() for line in lines)}{end}\ncode();"] = [licence]
 
 
 def test_cases(spark):
