@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from grantlens.llm.words import Words, slices, words_of
 
@@ -108,7 +109,7 @@ def _vectors(words: Words, terms: np.ndarray, idf: np.ndarray) -> Iterator[Vecto
         yield term[a:b], weights / np.sqrt((weights**2).sum()) if b > a else weights
 
 
-def _marker_terms(examples: DataFrame, n_toxic: int, n_clean: int, most_terms: int) -> np.ndarray:
+def _marker_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
     """Hashes of the words that best tell toxic examples from clean ones.
 
     A marker must be several times as frequent among toxic texts, and it must
@@ -133,11 +134,8 @@ def _marker_terms(examples: DataFrame, n_toxic: int, n_clean: int, most_terms: i
         F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("before"))).alias("n_before"),
     )
     share = (F.col("n_toxic") / n_toxic) / (F.col("n_toxic") / n_toxic + (F.col("n_clean") + 1) / n_clean)
-    best = (
-        counts.where((F.col("n_before") >= 5) & (F.col("n_before") >= 0.5 * F.col("n_toxic")) & (share >= 0.85))
-        .orderBy(F.desc(share * F.log1p("n_toxic")), "term")
-        .limit(most_terms)
-    )
+    # All of them; the number of examples bounds how many there can be.
+    best = counts.where((F.col("n_before") >= 5) & (F.col("n_before") >= 0.5 * F.col("n_toxic")) & (share >= 0.85))
     return np.sort(np.array([r.term for r in best.select("term").collect()], np.int64).view(np.uint64))
 
 
@@ -161,7 +159,7 @@ def _document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarra
 
 
 def scored(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, most_terms: int = 256, least_score: float = 0.7
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_score: float = 0.7
 ) -> DataFrame:
     """(doc_id, score, predicted, evidence) for every row of ``docs`` (doc_id, text).
 
@@ -170,7 +168,7 @@ def scored(
     doc_id, make up the index; how frequent a term is comes from all texts.
     ``score`` is the probability of the label 1, ``predicted`` is 1 from
     ``least_score`` on, and ``evidence`` lists the doc_ids of the nearest
-    examples. Texts without marker terms, NULL and empty ones included, get the
+    examples. The label of a text has no part in its own score. Texts without marker terms, NULL and empty ones included, get the
     rate of toxic examples among examples without such terms.
     """
     chosen = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -180,10 +178,13 @@ def scored(
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     terms = np.zeros(0, np.uint64)
     if n_toxic and n_clean:
-        terms = _marker_terms(examples, n_toxic, n_clean, most_terms)
+        terms = _marker_terms(examples, n_toxic, n_clean)
     n_docs, with_term = _document_counts(docs, terms)
     idf = np.log1p(n_docs / np.maximum(with_term, 1))
 
+    kind = docs.schema["doc_id"].dataType
+    places_of: dict = {}  # of examples, in the order of their ids
+
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slices(b, "text") for b in batches):
             found = list(_vectors(words_of(batch.column("text"), plain=True), terms, idf))
@@ -196,13 +197,16 @@ def scored(
                 }
             )
 
+    names: pd.Index = pd.Index([])
     index, steps, probability = None, np.zeros(1), np.array([n_toxic / max(1, n_toxic + n_clean)])
     if len(terms):
-        schema = "doc_id bigint, toxic int, term array<bigint>, weight array<double>"
+        schema = f"doc_id {kind.simpleString()}, toxic int, term array<bigint>, weight array<double>"
         rows = examples.mapInArrow(vectors, schema).orderBy("doc_id").toArrow().to_pandas()
         some = rows["term"].map(len) > 0
         marked = [(np.array(t), np.array(w)) for t, w in zip(rows["term"][some], rows["weight"][some], strict=True)]
-        ids, toxic = (rows[c][some].to_numpy() for c in ("doc_id", "toxic"))
+        toxic = rows["toxic"][some].to_numpy()
+        ids, names = pd.factorize(rows["doc_id"][some])  # numbers in the order of the ids
+        places_of = {name: i for i, name in enumerate(names)}
         index = NeighbourIndex(ids, toxic, marked, len(terms), n_toxic / (n_toxic + n_clean))
         votes = np.array([index.vote(*index.nearest(v, but=i)) for i, v in zip(ids, marked, strict=True)])
         without = rows["toxic"][~some].to_numpy()
@@ -216,19 +220,20 @@ def scored(
             if index is not None:
                 for i, v in enumerate(_vectors(words_of(batch.column("text"), plain=True), terms, idf)):
                     if len(v[0]):
-                        places, cosines = index.nearest(v)
+                        own = places_of.get(batch.column("doc_id")[i].as_py(), -1)
+                        places, cosines = index.nearest(v, but=own)
                         votes[i] = index.vote(places, cosines)
-                        evidence[i] = index.ids[places].tolist()
+                        evidence[i] = [names[k] for k in index.ids[places]]
             at = np.minimum(np.searchsorted(steps, votes), len(steps) - 1)
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "score": probability[at],
                     "predicted": (probability[at] >= least_score).astype(np.int32),
-                    "evidence": pa.array(evidence, pa.list_(pa.int64())),
+                    "evidence": pa.array(evidence, pa.list_(to_arrow_type(kind))),
                 }
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id bigint, score double, predicted int, evidence array<bigint>"
+        score, f"doc_id {kind.simpleString()}, score double, predicted int, evidence array<{kind.simpleString()}>"
     )

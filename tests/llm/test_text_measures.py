@@ -174,3 +174,14 @@ def test_page_text_without_comments_adverts_and_notices(name):
 @pytest.mark.parametrize("name", ["no-sidebar", "social-sciences", "has-comments", "without-ads", "notification-theory", "header-free"])
 def test_page_text_in_elements_whose_names_say_little(name):
     assert page_text.main_text(f'<article><div class="{name}"><p>One, two.</p></div><p>Three, four.</p></article>') == "One, two. Three, four."
+
+
+def test_toxicity_with_text_ids_and_without_own_labels(spark):
+    """Made-up insults; the only example with its words can't vouch for itself."""
+    rng = random.Random(7)
+    rows = [(f"d{i}", some_text(rng, 30) + (" nasty vile" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame([r[:2] for r in rows] * 2, "doc_id string, text string")
+    got = toxicity_neighbours.scored(docs, spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id string, toxic int")).collect()
+    assert len(got) == 400 and {r.doc_id: r.predicted for r in got} == {i: x for i, _, x in rows}
+    assert all(r.doc_id not in r.evidence for r in got)
+    assert any(r.evidence for r in got)
