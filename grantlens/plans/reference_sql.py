@@ -21,20 +21,27 @@ from grantlens.plans.jobs import INVENTIONS
 
 _BASE = clean.CLEAN_TABLES_SQL + summaries.PATENT_COUNTRIES_CTE
 
+CLEAN_TABLE_JOBS = {
+    "clean_patents": "patents",
+    "clean_inventors": "inventors",
+    "clean_companies": "companies",
+    "patent_inventor_links": "patent_inventors",
+    "patent_company_links": "patent_companies",
+    "clean_abstracts": "g_abstract",
+}
+
 
 def reference_sql() -> dict[str, str]:
     """Map of job name to its reference statement."""
     bodies = {
         "patent_yearly_summary": summaries.PATENT_YEARLY_SUMMARY_SQL,
-        "company_yearly_summary": summaries.COMPANY_YEARLY_SUMMARY_SQL,
         "monthly_volume_summary": summaries.MONTHLY_VOLUME_SUMMARY_SQL,
-        "top_inventors": reports.TOP_INVENTORS_SQL,
-        "top_companies": reports.TOP_COMPANIES_SQL,
         "patents_by_country": reports.PATENTS_BY_COUNTRY_SQL,
         "patents_by_year": reports.PATENTS_BY_YEAR_SQL,
         "patent_details": reports.PATENT_DETAILS_SQL,
         "yearly_team_stats": reports.YEARLY_TEAM_STATS_SQL,
         "inventor_ranks": reports.INVENTOR_RANKS_SQL,
+        "country_share": reports.COUNTRY_SHARE_SQL,
         "corpus_overview": reports.CORPUS_OVERVIEW_SQL,
         "annual_volume": analytics.ANNUAL_VOLUME_SQL,
         "monthly_volume": analytics.MONTHLY_VOLUME_SQL,
@@ -65,6 +72,7 @@ def reference_sql() -> dict[str, str]:
         "train_abstract_classifier": classifier.TRAIN_ABSTRACT_CLASSIFIER_SQL,
     }
     out = {name: _joined(body) for name, body in bodies.items()}
+    out |= {job: clean.clean_table_sql(table) for job, table in CLEAN_TABLE_JOBS.items()}
     # Reads the raw grant lines alone, without the clean-table CTEs.
     out["patent_type_mix"] = reports.PATENT_TYPE_MIX_SQL
     return out
