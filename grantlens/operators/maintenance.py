@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from grantlens.functions.columns import key
 from grantlens.operators.clean import (
@@ -210,3 +211,24 @@ def upsert_last_wins(stored: DataFrame | None, candidates: DataFrame) -> DataFra
     if stored is not None:
         rows = stored.select(*UPSERT_COLUMNS).unionByName(rows)
     return first_by_key_desc(rows, ["patent_id"], ["release_ts", "line_no"]).select(*UPSERT_COLUMNS)
+
+
+def patent_history(candidates: DataFrame) -> DataFrame:
+    """(patent_id, version, title, filing_date, valid_from, valid_to): every version of each patent and when it held.
+
+    ``candidates`` are release candidates. Of those released at the same instant the greatest line number
+    counts, and a release that changes neither title nor date makes no version. The rows that hold at any
+    instant are what ``upsert_last_wins`` makes of the releases up to then. ``valid_to`` is NULL for the newest.
+    """
+    releases = first_by_key_desc(candidates, ["patent_id", "release_ts"], ["line_no"])
+    in_time = Window.partitionBy("patent_id").orderBy("release_ts")  # a patent has a few releases
+    before = F.lag(F.struct("title", "filing_date")).over(in_time)
+    changes = releases.withColumn("before", before).where(~F.struct("title", "filing_date").eqNullSafe(F.col("before")))
+    return changes.select(
+        "patent_id",
+        F.row_number().over(in_time).alias("version"),
+        "title",
+        "filing_date",
+        F.col("release_ts").alias("valid_from"),
+        F.lead("release_ts").over(in_time).alias("valid_to"),
+    )

@@ -462,6 +462,12 @@ def run_upsert_last_wins(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(merged_path).select("patent_id", "title", "filing_date", "release_ts")
 
 
+def run_patent_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every released version of each patent with the time span in which it held."""
+    candidates = maintenance.release_candidates(read_table(spark, base_dir, "g_patent"))
+    return _written(spark, maintenance.patent_history(candidates), "patent_history")
+
+
 def run_refresh_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     tables, _ = batch.raw_to_clean_tables(RawTables.read(spark, base_dir), fresh_folder(spark, "clean"))
     _, report = batch.refresh_summaries(tables, fresh_folder(spark, "summaries"))

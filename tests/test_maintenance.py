@@ -3,6 +3,7 @@
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlens.operators import maintenance
@@ -72,6 +73,28 @@ def test_append_equals_clean_patents(spark, data_dir):
     assert_same_rows(jobs.run_append_new_keys(spark, base).collect(), jobs.run_clean_patents(spark, base).collect())
 
 
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_history_shows_the_table_as_of_any_time(spark, data_dir, table_set):
+    g = RawTables.read(spark, os.path.join(data_dir, table_set)).g_patent
+    candidates = maintenance.release_candidates(g).checkpoint()
+    history = maintenance.patent_history(candidates.union(candidates)).checkpoint()
+    released = [r[0] for r in candidates.select("release_ts").distinct().orderBy("release_ts").collect()]
+    for time in (released[0], released[len(released) // 2], released[-1]):
+        held = history.where((F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
+        expected = maintenance.upsert_last_wins(None, candidates.where(F.col("release_ts") <= time))
+        columns = ["patent_id", "title", "filing_date"]
+        assert_same_rows(held.select(columns).collect(), expected.select(columns).collect())
+    assert history.where("version > 1").count() > 0
+
+
+def test_history_of_made_up_releases(spark):
+    day = date(2020, 1, 7)
+    rows = [("1", "a", day, 1, 0), ("1", "a", day, 2, 1), ("1", "b", day, 3, 2), ("1", "A", day, 3, 9), ("1", "a", day, 4, 3)]
+    df = spark.createDataFrame(rows, "patent_id string, title string, filing_date date, release_ts long, line_no long")
+    got = sorted(tuple(r) for r in maintenance.patent_history(df).collect())
+    assert got == [("1", 1, "a", day, 1, 3), ("1", 2, "A", day, 3, 4), ("1", 3, "a", day, 4, None)]
+
+
 def test_upsert_is_order_independent(spark, data_dir):
     g = RawTables.read(spark, os.path.join(data_dir, "sf0.01")).g_patent
     cands = maintenance.release_candidates(g)
