@@ -297,7 +297,7 @@ def _report_problems(checked: DataFrame) -> None:
 
 
 def run_xml_split_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    records = stored(checked_xml(spark, base_dir).drop("grant"), "xml-records")
+    records = stored(checked_xml(spark, base_dir).drop("grant", "title"), "xml-records")
     _report_problems(records)
     return xml_records.xml_split_records(records)
 
