@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 
 from grantlens.llm import page_text, semantic_decontamination, token_fertility, toxicity_neighbours
+from grantlens.llm.words import words_of
 
 ODD = [None, "", " \n\t", "a", "é x é x é x é x", "one two three\none two three\n\nfour # $ five", "w " * 300, "A\x1cB c d"]
 
@@ -81,6 +82,33 @@ def test_block_index_matches_all_cosines():
         assert index.ids[index.nearest(vectors[i])[0]].tolist() == want
 
 
+def plain_words(text):
+    """Counts of the words in lower case, without ASCII signs."""
+    return Counter(re.sub(r"[\x00-\x2f\x3a-\x60\x7b-\x7f]", " ", (text or "").lower()).split(" ")) - Counter({"": 10**9})
+
+
+def test_neighbours_of_whole_texts_match_all_cosines(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    examples = docs.selectExpr("*", "int(doc_id % 3 = 0) AS toxic")
+    terms, factors = toxicity_neighbours._vocabulary(examples, 1, 1)
+    n_docs, with_term = toxicity_neighbours._document_counts(docs, terms)
+    texts = docs.orderBy("doc_id").toArrow()["text"]
+    counts = [plain_words(t) for t in texts.to_pylist()]
+    assert (n_docs, len(terms), with_term.sum()) == (len(counts), len(set().union(*counts)), sum(map(len, counts)))
+    weights = factors * np.log1p(n_docs / with_term)
+    index, _ = toxicity_neighbours._index(examples, terms, weights)
+    vectors = list(toxicity_neighbours._vectors(words_of(texts, plain=True), terms, weights))
+    dense = np.zeros((len(vectors), len(terms)))
+    for row, (term, weight) in zip(dense, vectors, strict=True):
+        row[term] = weight
+    cosines = dense @ dense.T
+    for i, vector in enumerate(vectors):
+        places, found = index.nearest(vector, but=i)
+        others = np.delete(cosines[i], i)
+        assert np.allclose(found, np.sort(others[others > 1e-9])[::-1][:15], atol=3e-9)
+        assert np.allclose(cosines[i][index.ids[places]], found, atol=3e-9)
+
+
 def test_leaks_verbatim_and_reworded(spark):
     rng = random.Random(4)
     items = [(i, f"{some_text(rng, 25, 'q')}. {some_text(rng, 10, 'a')}.") for i in range(20)] + [(97, None), (98, "")]
