@@ -4,7 +4,8 @@ A document keeps a segment tree over its pre-tokens (the pieces that a byte-leve
 vocabulary encodes one by one). Leaves hold some tens of pre-tokens; every node
 has the characters and tokens below it. An edit is located by the characters,
 the leaves that it touches are encoded anew together with as much text around
-them as can change the split, and the sums above are updated.
+them as can change the split, and the sums above are updated. A leaf that has grown
+to twice its size is split, so that later edits stay as cheap.
 """
 
 from __future__ import annotations
@@ -49,6 +50,12 @@ def word_counts(ranks: str) -> WordCounts:
     return WordCounts(ranks)
 
 
+def in_leaves(chars: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and tokens of leaves over pre-tokens, whose own are given."""
+    at = np.arange(0, len(chars), LEAF_PRE_TOKENS)
+    return (np.add.reduceat(chars, at), np.add.reduceat(tokens, at)) if len(at) else (chars, tokens)
+
+
 class SegmentTree:
     """Characters and tokens of a document, summed over a binary tree of leaves.
 
@@ -63,13 +70,15 @@ class SegmentTree:
     @classmethod
     def of(cls, text: str, counts: WordCounts) -> SegmentTree:
         words = splitter(text).findall(text)
-        at = np.arange(0, len(words), LEAF_PRE_TOKENS)
-        n = 1 << max(0, len(at) - 1).bit_length()
+        lengths, tokens = (np.fromiter(map(f, words), np.int64, len(words)) for f in (len, counts.__getitem__))
+        return cls.over(*in_leaves(lengths, tokens))
+
+    @classmethod
+    def over(cls, leaf_chars: np.ndarray, leaf_tokens: np.ndarray) -> SegmentTree:
+        """A balanced tree over these leaves."""
+        n = 1 << max(0, len(leaf_chars) - 1).bit_length()
         chars, tokens = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.int64)
-        if words:
-            chars[n : n + len(at)] = np.add.reduceat(np.fromiter(map(len, words), np.int64, len(words)), at)
-            found = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-            tokens[n : n + len(at)] = np.add.reduceat(found, at)
+        chars[n : n + len(leaf_chars)], tokens[n : n + len(leaf_tokens)] = leaf_chars, leaf_tokens
         while n > 1:
             for nodes in (chars, tokens):
                 nodes[n // 2 : n] = nodes[n : 2 * n : 2] + nodes[n + 1 : 2 * n : 2]
@@ -107,10 +116,11 @@ class SegmentTree:
         leaf, first = self.leaf_at(max(0, start - LOOK_AHEAD))
         # Encode from the leaf's start until the split meets the start of a later leaf again.
         last, bound = leaf, first + int(self.chars[leaf + self.n_leaves])
-        at, tokens = first, 0
+        at, lengths, tokens = first, [], []
         for m in splitter(new).finditer(new, first):
             at = m.end()
-            tokens += counts[m[0]]
+            lengths.append(len(m[0]))
+            tokens.append(counts[m[0]])
             while last + 1 < self.n_leaves and (bound < end or bound + shift < at):
                 last += 1
                 bound += int(self.chars[last + self.n_leaves])
@@ -118,11 +128,22 @@ class SegmentTree:
                 break
         else:
             last = self.n_leaves - 1
-        self.put(leaf, at - first, tokens)
-        for other in range(leaf + 1, last + 1):
-            self.put(other, 0, 0)
+        if len(lengths) >= 2 * LEAF_PRE_TOKENS:
+            self.replace(leaf, last + 1, *in_leaves(np.array(lengths), np.array(tokens)))
+        else:
+            self.put(leaf, sum(lengths), sum(tokens))
+            for other in range(leaf + 1, last + 1):
+                self.put(other, 0, 0)
         return new, at - first
 
+    def replace(self, start: int, end: int, leaf_chars: np.ndarray, leaf_tokens: np.ndarray) -> None:
+        """Put new leaves in the place of those from ``start`` to ``end``, drop empty ones, and balance the tree."""
+        n = self.n_leaves
+        chars = np.concatenate((self.chars[n : n + start], leaf_chars, self.chars[n + end :]))
+        tokens = np.concatenate((self.tokens[n : n + start], leaf_tokens, self.tokens[n + end :]))
+        balanced = SegmentTree.over(chars[chars > 0], tokens[chars > 0])
+        self.chars, self.tokens, self.n_leaves = balanced.chars, balanced.tokens, balanced.n_leaves
+
 
 def counted(docs: DataFrame, ranks: str) -> DataFrame:
     """``docs`` with the segment tree of ``text`` in ``tree``: arrays of characters and tokens by node.

@@ -43,6 +43,30 @@ def test_a_small_edit_encodes_little(ranks):
     assert encoded < 500
 
 
+def test_a_small_edit_after_a_large_one_encodes_little(ranks):
+    counts = WordCounts(ranks)
+    text = "a short text"
+    tree = SegmentTree.of(text, counts)
+    text, encoded = tree.edit(text, 7, 0, "some words in a row. " * 20_000, counts)
+    assert encoded > 400_000
+    for start, removed, inserted in ((200_000, 1, "x"), (9, 0, "y "), (100_000, 200_000, ""), (50_000, 3, "z")):
+        text, encoded = tree.edit(text, start, removed, inserted, counts)
+        assert encoded < 500
+        assert (tree.chars[1], tree.tokens[1]) == (len(text), len(counts.encode(text)))
+
+
+def test_leaves_that_grow_by_small_edits_are_split(ranks):
+    counts = WordCounts(ranks)
+    text = "start "
+    tree = SegmentTree.of(text, counts)
+    most = 0
+    for i in range(2000):
+        text, encoded = tree.edit(text, len(text) // 2, 0, f" word{i % 7}", counts)
+        most = max(most, encoded)
+    assert tree.tokens[1] == len(counts.encode(text))
+    assert most < 1000
+
+
 def test_tables(spark, ranks):
     rows = [(1, "one two", [(0, 3, "three"), (99, 1, "!")]), (2, None, [(0, 0, "new")]), (3, "", None), (4, "same", [None])]
     docs = spark.createDataFrame(
