@@ -26,8 +26,9 @@ LONG = 50
 
 
 def windows(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, text_key, first, last, again) for every window of non-blank lines of ``docs``.
+    """(key, key2, doc_id, text_key, first, last, again) for every window of non-blank lines of ``docs``.
 
+    ``key`` and ``key2`` together are a hash of 128 bits, which is equal for equal windows only.
     ``first`` and ``last`` are line numbers, ``text_key`` is a hash of the whole
     text, and ``again`` marks windows that occur earlier in the same text.
     """
@@ -44,17 +45,18 @@ def windows(docs: DataFrame) -> DataFrame:
                 at = at[text[at] == text[at + size - 1]]
                 if size < WINDOW:
                     at = at[n_words[at + size] - n_words[at] > LONG]
-                keys = np.full(len(at), size, np.uint64)
+                keys = np.full((len(at), 2), size, np.uint64)
                 for k in range(size):
                     keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
-                order = np.lexsort((at, keys, text[at]))
+                order = np.lexsort((at, keys[:, 1], keys[:, 0], text[at]))
                 again = np.zeros(len(at), bool)
-                same = (keys[order][1:] == keys[order][:-1]) & (text[at][order][1:] == text[at][order][:-1])
+                same = (keys[order][1:] == keys[order][:-1]).all(axis=1) & (text[at][order][1:] == text[at][order][:-1])
                 again[order[1:][same]] = True
                 rows = pa.array(text[at])
                 yield pa.record_batch(
                     {
-                        "key": keys.view(np.int64),
+                        "key": keys[:, 0].copy().view(np.int64),
+                        "key2": keys[:, 1].copy().view(np.int64),
                         "doc_id": batch.column("doc_id").take(rows),
                         "text_key": batch.column("text_key").take(rows),
                         "first": number[at].astype(np.int32),
@@ -65,7 +67,7 @@ def windows(docs: DataFrame) -> DataFrame:
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        run, f"key bigint, doc_id {ids}, text_key bigint, first int, last int, again boolean"
+        run, f"key bigint, key2 bigint, doc_id {ids}, text_key bigint, first int, last int, again boolean"
     )
 
 
@@ -73,10 +75,13 @@ def repetitions(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, spans): per document the line ranges of windows that occur earlier in the corpus."""
     found = stored(windows(docs), "line-windows")
     earliest = stored(
-        found.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
+        found.groupBy("key", "key2")
+        .agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .drop("n"),
         "repeated-windows",
     )
-    later = found.join(earliest, "key").where(F.col("again") | (F.col("doc_id") > F.col("earliest")))
+    later = found.join(earliest, ["key", "key2"]).where(F.col("again") | (F.col("doc_id") > F.col("earliest")))
     return later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

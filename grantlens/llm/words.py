@@ -4,12 +4,15 @@ A word is a run of characters other than blank and U+0009 to U+000D. Words are
 identified by a 64-bit hash of their UTF-8 bytes. The hash of every word in a
 batch comes from one prefix sum over the bytes: with an odd base P, the sum of
 ``byte * P**position`` over a word, divided by ``P**start``, does not depend on
-where the word stands.
+where the word stands. Long strings that collide under such sums are known whatever
+the base, so long words get a cryptographic hash. Lines have one of 128 bits, as text
+is cut where they are equal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,8 @@ from pyspark.sql.types import StructType
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BLOCK = 1 << 19
+#: Bytes from which on a word is long.
+LONG_WORD = 64
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -105,7 +110,10 @@ def words_of(texts: pa.Array, plain: bool = False) -> Words:
 
 
 def lines_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and line number of every line with a word; white space around a line doesn't count."""
+    """Hash (two numbers), text number and line number of every line with a word.
+
+    White space around a line doesn't count.
+    """
     data, offsets = text_bytes(texts)
     breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
     solid = np.flatnonzero(~IS_SPACE[data])
@@ -113,10 +121,17 @@ def lines_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     line = breaks[solid] + text  # texts follow each other without a break
     edge = np.flatnonzero(np.diff(line)) + 1
     if not len(solid):
-        return np.zeros(0, np.uint64), solid, solid
+        return np.zeros((0, 2), np.uint64), solid, solid
     first, last = np.concatenate(([0], edge)), np.concatenate((edge, [len(solid)])) - 1
     text = text[first]
-    return _hashes(data, solid[first], solid[last] + 1), text, breaks[solid[first]] - breaks[offsets[text]]
+    return _digests(data, solid[first], solid[last] + 1, 16), text, breaks[solid[first]] - breaks[offsets[text]]
+
+
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Cryptographic hashes of ``size`` bytes, as rows of 64-bit numbers."""
+    view = memoryview(data)
+    found = b"".join([blake2b(view[a:b], digest_size=size).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+    return np.frombuffer(found, np.uint64).reshape(-1, size // 8)
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -131,6 +146,8 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         at = starts[i:j] - low
         out[i:j] = mixed((sums[ends[i:j] - low] - sums[at]) * down[at])
         i = j
+    long = np.flatnonzero(ends - starts >= LONG_WORD)
+    out[long] = _digests(data, starts[long], ends[long], 8)[:, 0]
     return out
 
 

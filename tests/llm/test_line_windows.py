@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from grantlens.llm import line_windows
+from grantlens.llm.words import words_of
 
 
 def plainly(docs):
@@ -49,3 +52,13 @@ def test_rows_that_share_an_id(spark):
     got = line_windows.without_repetitions(spark.createDataFrame(rows, "doc_id long, text string"))
     expected = [(1, "a\nb\nc", 0), (2, "short", 0), (2, "x\ny", 3), (2, "x\ny", 3), (None, "a\nb\nc", 0)]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_lines_that_collide_under_sums_of_powers(spark):
+    """Thue-Morse words and their mirrors have equal polynomial hashes modulo 2**64, whatever the base."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    assert len(set(words_of(pa.array([f"{one} {other}"])).hashes.tolist())) == 2
+    rows = [(1, f"x\n{one}\ny"), (2, f"x\n{other}\ny"), (3, f"x\n{one}\ny\nend")]
+    got = line_windows.without_repetitions(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: rows[1][1], 3: "end"}
