@@ -23,29 +23,36 @@ from grantlens.llm.jobs import quality_ratings, read_table, vocabulary_file
 from grantlens.session import stored
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all columns but the text in ``own``, where new columns of the same names don't replace them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("own"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; NULL texts and texts without words are among them."""
     model = quality_grades.fit(docs, quality_ratings(read_table(spark, sf_dir, "labels")))
-    return quality_grades.graded(docs, model).where("accepted").select(*docs.columns)
+    kept = quality_grades.graded(_packed(docs), model).where("accepted")
+    return kept.select("own.*", "text").select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of three lines or over 50 words that an earlier document has; drop what is left without text."""
-    cut = line_windows.without_repetitions(docs)
+    cut = line_windows.without_repetitions(_packed(docs))
     emptied = (F.col("n_removed_lines") > 0) & (F.trim("text") == "")
-    kept = cut.where(~F.coalesce(emptied, F.lit(False)))
-    length = {"n_chars": F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))}
-    return (kept.withColumns(length) if "n_chars" in docs.columns else kept).select(*docs.columns)
+    kept = cut.where(~F.coalesce(emptied, F.lit(False))).select("own.*", "text", (F.col("n_removed_lines") > 0).alias("_cut"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group. Texts without words are one group."""
     groups = simhash_anchors.near_duplicates(docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark items."""
+    """Drop the documents that hold benchmark items. Documents without text hold none."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return semantic_decontamination.without_leaks(docs, benchmark).select(*docs.columns)
 
