@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grantlens.llm.words import slices
 from grantlens.operators.dedup import first_by_key
 from grantlens.session import stored
 
@@ -33,26 +37,42 @@ def _root(record: str) -> ET.Element | None:
         return None
 
 
-TEXTS = T.StructType([T.StructField(c, T.StringType()) for c in ("doc_number", "filing_date", "main_classification", "description")])
+def fields_in_slices(
+    batches: Iterator[pa.RecordBatch], fields: Callable[[str], tuple], kinds: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """(chunk_id, doc_index, record) with ``fields`` of each record in place of its text.
 
-
-@F.pandas_udf(TEXTS)
-def full_texts(records: pd.Series) -> pd.DataFrame:
-    """Fields of each record; all NULL for a malformed one."""
-
-    def fields(record: str) -> tuple:
-        root = _root(record)
-        if root is None:
-            return (None,) * 4
-        paragraphs = ["".join(p.itertext()) for p in root.iterfind("description/p")]
-        return (
-            _text(root.find(f"{BIBLIOGRAPHY}/publication-reference/document-id/doc-number")),
-            _text(root.find(f"{BIBLIOGRAPHY}/application-reference/document-id/date")),
-            _text(root.find(f"{BIBLIOGRAPHY}/classification-national/main-classification")),
-            "\n".join(paragraphs) or None,
-        )
-
-    return pd.DataFrame(list(map(fields, records)), columns=TEXTS.names)
+    A batch can hold thousands of long records, so their fields are handed on after every few megabytes.
+    """
+    for part in chain.from_iterable(slices(b, "record") for b in batches):
+        columns = zip(*(fields(record.as_py()) for record in part.column("record")), strict=True)
+        found = [pa.array(c, kind) for c, kind in zip(columns, kinds.types, strict=True)]
+        yield pa.record_batch([part.column("chunk_id"), part.column("doc_index"), *found], ["chunk_id", "doc_index", *kinds.names])
+
+
+def _with_fields(records: DataFrame, fields: Callable[[str], tuple], ddl: str, kinds: pa.Schema) -> DataFrame:
+    """``place`` of each record, and its ``fields``; ``ddl`` and ``kinds`` both give their types."""
+    places = records.select("chunk_id", "doc_index", "record")
+    schema = T.StructType([*places.schema[:2], *T.StructType.fromDDL(ddl)])
+    parsed = places.mapInArrow(lambda batches: fields_in_slices(batches, fields, kinds), schema)
+    return parsed.select(F.struct("chunk_id", "doc_index").alias("place"), *kinds.names)
+
+
+TEXTS = pa.schema([(c, pa.string()) for c in ("doc_number", "filing_date", "main_classification", "description")])
+
+
+def full_texts(record: str) -> tuple:
+    """The fields ``TEXTS`` of a record; all None for a malformed one."""
+    root = _root(record)
+    if root is None:
+        return (None,) * 4
+    paragraphs = ["".join(p.itertext()) for p in root.iterfind("description/p")]
+    return (
+        _text(root.find(f"{BIBLIOGRAPHY}/publication-reference/document-id/doc-number")),
+        _text(root.find(f"{BIBLIOGRAPHY}/application-reference/document-id/date")),
+        _text(root.find(f"{BIBLIOGRAPHY}/classification-national/main-classification")),
+        "\n".join(paragraphs) or None,
+    )
 
 
 def patents_with_full_text(patents: DataFrame, records: DataFrame) -> DataFrame:
@@ -61,9 +81,8 @@ def patents_with_full_text(patents: DataFrame, records: DataFrame) -> DataFrame:
     ``records`` comes from ``xml_records.split_records``. A record belongs to the patent with its number;
     of several the first in file order counts. Patents without a record keep their row, with NULLs.
     """
-    parsed = records.select("chunk_id", "doc_index", full_texts("record").alias("f")).select(
-        F.struct("chunk_id", "doc_index").alias("place"), patent_number(F.col("f.doc_number")).alias("patent_id"), "f.*"
-    )
+    ddl = "doc_number string, filing_date string, main_classification string, description string"
+    parsed = _with_fields(records, full_texts, ddl, TEXTS).withColumn("patent_id", patent_number(F.col("doc_number")))
     ours = stored(parsed.drop("doc_number").where("patent_id IS NOT NULL"), "grant-texts")
     # Only places are compared, so that texts of repeated records aren't shuffled for it.
     first = first_by_key(ours.select("patent_id", "place"), ["patent_id"], "place")

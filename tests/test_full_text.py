@@ -2,6 +2,8 @@
 
 import datetime
 
+import pyarrow as pa
+
 from grantlens.operators import full_text
 
 
@@ -59,3 +61,17 @@ def test_patent_claims(spark):
         ("7000001", 4, None, [3]),
     ]
     assert dict(map(tuple, left_out.collect())) == {"malformed": 1, "without number": 1, "repeated": 1}
+
+
+def sizes_handed_on(fields, kinds):
+    """Rows and bytes of what comes out for one batch of 400 records with 40 kB of text each."""
+    text = "word " * 8000
+    long = document("07000001", f"<description><p>{text}</p></description><claims><claim>{text}</claim></claims>")
+    batch = pa.record_batch({"chunk_id": range(400), "doc_index": [0] * 400, "record": [long] * 400})
+    return [(b.num_rows, b.nbytes) for b in full_text.fields_in_slices(iter([batch]), fields, kinds)]
+
+
+def test_descriptions_of_a_large_batch_are_handed_on_in_parts():
+    sizes = sizes_handed_on(full_text.full_texts, full_text.TEXTS)
+    assert sum(rows for rows, _ in sizes) == 400
+    assert max(size for _, size in sizes) < 3 << 20
