@@ -7,7 +7,6 @@ import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
 from itertools import chain
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,38 +93,26 @@ def patents_with_full_text(patents: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-CLAIM = (
-    T.StructType()
-    .add("claim_no", T.IntegerType())
-    .add("claim_text", T.StringType())
-    .add("depends_on", T.ArrayType(T.IntegerType()))
-)
-CLAIMS = (
-    T.StructType().add("well_formed", T.BooleanType()).add("doc_number", T.StringType()).add("claims", T.ArrayType(CLAIM))
-)
-
-
-@F.pandas_udf(CLAIMS)
-def claims_of(records: pd.Series) -> pd.DataFrame:
-    """Number and claims of each record; ``depends_on`` has the places of the claims that a claim refers to."""
-
-    def fields(record: str) -> tuple:
-        root = _root(record)
-        if root is None:
-            return False, None, []
-        claims = root.findall("claims/claim")
-        places: dict[str, set[int]] = {}
-        for n, claim in enumerate(claims, 1):
-            if "id" in claim.attrib:
-                places.setdefault(claim.attrib["id"], set()).add(n)
-        rows = []
-        for n, claim in enumerate(claims, 1):
-            named = (places.get(ref.get("idref"), set()) for ref in claim.iter("claim-ref"))
-            rows.append({"claim_no": n, "claim_text": _text(claim), "depends_on": sorted(set().union(*named))})
-        number = _text(root.find(f"{BIBLIOGRAPHY}/publication-reference/document-id/doc-number"))
-        return True, re.sub(r"^\s+|\s+$", "", number or "") or None, rows
-
-    return pd.DataFrame(list(map(fields, records)), columns=CLAIMS.names)
+CLAIM = pa.struct([("claim_no", pa.int32()), ("claim_text", pa.string()), ("depends_on", pa.list_(pa.int32()))])
+CLAIMS = pa.schema([("well_formed", pa.bool_()), ("doc_number", pa.string()), ("claims", pa.list_(CLAIM))])
+
+
+def claims_of(record: str) -> tuple:
+    """The fields ``CLAIMS`` of a record; ``depends_on`` has the places of the claims that a claim refers to."""
+    root = _root(record)
+    if root is None:
+        return False, None, []
+    claims = root.findall("claims/claim")
+    places: dict[str, set[int]] = {}
+    for n, claim in enumerate(claims, 1):
+        if "id" in claim.attrib:
+            places.setdefault(claim.attrib["id"], set()).add(n)
+    rows = []
+    for n, claim in enumerate(claims, 1):
+        named = (places.get(ref.get("idref"), set()) for ref in claim.iter("claim-ref"))
+        rows.append({"claim_no": n, "claim_text": _text(claim), "depends_on": sorted(set().union(*named))})
+    number = _text(root.find(f"{BIBLIOGRAPHY}/publication-reference/document-id/doc-number"))
+    return True, re.sub(r"^\s+|\s+$", "", number or "") or None, rows
 
 
 def patent_claims(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -133,8 +120,10 @@ def patent_claims(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Of several records for one patent the first in file order counts, even if it has no claims.
     """
-    parsed = records.select("chunk_id", "doc_index", claims_of("record").alias("c")).select(
-        F.struct("chunk_id", "doc_index").alias("place"), patent_number(F.col("c.doc_number")).alias("patent_id"), "c.well_formed", "c.claims"
+    claim = "struct<claim_no: int, claim_text: string, depends_on: array<int>>"
+    ddl = f"well_formed boolean, doc_number string, claims array<{claim}>"
+    parsed = _with_fields(records, claims_of, ddl, CLAIMS).select(
+        "place", patent_number(F.col("doc_number")).alias("patent_id"), "well_formed", "claims"
     )
     found = stored(parsed, "grant-claims")
     first = first_by_key(found.where("patent_id IS NOT NULL").select("patent_id", "place"), ["patent_id"], "place")

@@ -75,3 +75,9 @@ def test_descriptions_of_a_large_batch_are_handed_on_in_parts():
     sizes = sizes_handed_on(full_text.full_texts, full_text.TEXTS)
     assert sum(rows for rows, _ in sizes) == 400
     assert max(size for _, size in sizes) < 3 << 20
+
+
+def test_claims_of_a_large_batch_are_handed_on_in_parts():
+    sizes = sizes_handed_on(full_text.claims_of, full_text.CLAIMS)
+    assert sum(rows for rows, _ in sizes) == 400
+    assert max(size for _, size in sizes) < 3 << 20
